@@ -7,9 +7,11 @@ extraction adds nothing.  The processed "latest" output is a single file set
 that each run replaces.
 
 CSV options are set for an exact round trip: quotes inside values are
-doubled, leading and trailing blanks are kept, NULL is an empty field and an
-empty string is ``""``, timestamps use ``yyyy-MM-dd HH:mm:ss``, and doubles
-are written with every significant digit.  Reads always pass the declared
+doubled, leading and trailing blanks are kept, NULL is written as ``\\N`` so
+that it stays distinct from an empty string (``""``), timestamps use
+``yyyy-MM-dd HH:mm:ss``, and doubles are written with every significant
+digit.  Files landed by an outside extractor are read with an empty field
+meaning NULL.  Reads always pass the declared
 schema, so a date-like ``batch_id`` never turns into a date.
 """
 
@@ -27,6 +29,8 @@ from marketlens.functions.schemas import (
 )
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# How our own snapshot files spell NULL.
+NULL_MARK = "\\N"
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -36,7 +40,9 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": TIME_FORMAT,
     "timestampFormat": TIME_FORMAT,
     "encoding": "UTF-8",
+    "nullValue": NULL_MARK,
 }
+# Reading files landed by an outside extractor: an empty field is NULL.
 _READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -50,6 +56,8 @@ _READ_OPTIONS = {
     "negativeInf": "-Infinity",
     "encoding": "UTF-8",
 }
+# Reading files this package wrote.
+_OWN_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": NULL_MARK}
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -72,8 +80,9 @@ def read_raw_snapshots(spark: SparkSession, raw_dir: str, as_text: bool = False)
     if not _path_exists(spark, raw_dir):
         return spark.createDataFrame([], ddl)
     file_ddl = _ddl_without(ddl, "batch_id") + ", batch_id STRING"
+    options = _READ_OPTIONS if as_text else _OWN_READ_OPTIONS
     rows = (
-        spark.read.options(**_READ_OPTIONS)
+        spark.read.options(**options)
         .option("basePath", raw_dir)
         .schema(file_ddl)
         .csv(raw_dir)
@@ -128,7 +137,7 @@ def read_processed(spark: SparkSession, path: str, per_batch: bool = False) -> D
     if not _path_exists(spark, path):
         raise FileNotFoundError(f"no processed snapshot at {path}")
     ddl = PROCESSED_FILE_DDL
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = spark.read.options(**_OWN_READ_OPTIONS)
     if per_batch:
         ddl = _ddl_without(ddl, "batch_id") + ", batch_id STRING"
         reader = reader.option("basePath", path)
