@@ -23,10 +23,12 @@ MISSING_NUMBER_TOKENS = [
     "", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A",
 ]
 
-# Plain decimal notation with an optional sign and exponent.  Anything else
-# (thousands separators, infinity words, hex floats, type suffixes) is rejected
-# before the cast, because Java's parser would accept some of those.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters of plain decimal notation (sign, digits, point, exponent).  Text
+# with any other character (thousands separators, infinity words, hex floats,
+# type suffixes such as ``1d``) is rejected before the cast, because Java's
+# number parser would accept some of those; malformed arrangements of these
+# characters (``1e``, ``+-1``, ``1.2.3``) fail the cast itself.
+_DECIMAL_CHARS = "0123456789+-.eE"
 
 
 def _scale(n: int) -> Column:
@@ -62,8 +64,8 @@ def safe_divide(num: Column, den: Column) -> Column:
 
 
 def trim_blanks(col: Column) -> Column:
-    """Strip leading and trailing whitespace."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Strip leading and trailing blanks."""
+    return F.trim(col)
 
 
 def is_missing_number_text(col: Column) -> Column:
@@ -79,7 +81,8 @@ def parse_number_text(col: Column) -> Column:
     ``NaN`` and infinity words give NULL, as does text that overflows a double.
     """
     text = trim_blanks(col)
-    value = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+    plain = (F.length(text) > 0) & (F.translate(text, _DECIMAL_CHARS, "") == F.lit(""))
+    value = F.when(plain, text.try_cast("double"))
     return finite_or_null(value)
 
 

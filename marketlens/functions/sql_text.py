@@ -14,7 +14,7 @@ _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_NUMBER_TOK
 
 
 def trimmed(expr: str) -> str:
-    return rf"regexp_replace({expr}, '^\s+|\s+$', '', 'g')"
+    return f"trim({expr})"
 
 
 def missing_number(expr: str) -> str:

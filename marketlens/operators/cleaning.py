@@ -132,13 +132,20 @@ def first_row_per_asset(df: DataFrame) -> DataFrame:
 
 
 def clean_snapshot(raw: DataFrame) -> DataFrame:
-    """The full cleaning chain over any number of raw snapshots at once."""
-    kept = drop_incomplete(raw)
-    kept = fill_pct_changes(kept)
-    kept = coerce_numeric(kept)
-    kept = parse_extracted_at(kept)
-    kept = _normalise_other_columns(kept).select(*CLEAN_COLUMNS)
-    return first_row_per_asset(kept).select(*CLEAN_COLUMNS)
+    """The full cleaning chain over any number of raw snapshots at once.
+
+    The per-asset dedup runs on the raw text right after the completeness
+    filter, and the per-row parsing after it: parsing does not influence which
+    row is first, so the result is the same as parsing first, but the costly
+    text parsing runs after the shuffle, spread over its partitions, and only
+    on the rows that survive.
+    """
+    kept = drop_incomplete(raw).select(*[c for c in CLEAN_COLUMNS if c in raw.columns])
+    first = first_row_per_asset(kept)
+    first = fill_pct_changes(first)
+    first = coerce_numeric(first)
+    first = parse_extracted_at(first)
+    return _normalise_other_columns(first).select(*CLEAN_COLUMNS)
 
 
 def dedupe_assets(raw: DataFrame) -> DataFrame:

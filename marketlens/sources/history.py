@@ -90,3 +90,7 @@ def max_stored_id(history: DataFrame) -> int:
     """Largest stored id, 0 for an empty history (a single scalar to the driver)."""
     value = history.agg(F.max("id")).first()[0]
     return int(value) if value is not None else 0
+
+
+# Reference SQL (DuckDB): the stored rows, unchanged.
+STORED_HISTORY_SQL = "SELECT * FROM coin_history"
