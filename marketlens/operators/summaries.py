@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.cleaning import distinct_rows
-from marketlens.operators.cleaning import DISTINCT_RAW_SQL
+from marketlens.functions import sql_text as _S
+from marketlens.functions.numeric import round_even, safe_divide
+from marketlens.operators.cleaning import DISTINCT_RAW_SQL, distinct_rows
 from marketlens.operators.indicators import ENRICHED_ROWS_SQL
 
 DEFAULT_SYMBOL = "BTC"
@@ -107,6 +108,24 @@ def dominance_sum_check(enriched: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_totals_by_tier(enriched: DataFrame) -> DataFrame:
+    """Per snapshot and size tier: assets, total cap and the tier's share of the snapshot cap.
+
+    The share is a percent, rounded to 4 places (ties to even), NULL when the
+    snapshot has no priced cap.  The window runs over the per-tier aggregate,
+    at most three rows per snapshot, not over the asset rows.
+    """
+    tiers = enriched.groupBy("batch_id", "coin_category").agg(
+        F.count(F.lit(1)).alias("asset_count"),
+        F.coalesce(F.sum("market_cap"), F.lit(0.0)).alias("total_market_cap"),
+    )
+    snapshot_cap = F.sum("total_market_cap").over(Window.partitionBy("batch_id"))
+    return tiers.withColumn(
+        "cap_share_pct",
+        round_even(safe_divide(F.col("total_market_cap"), snapshot_cap) * F.lit(100.0), 4),
+    )
+
+
 def snapshot_preview(raw: DataFrame, k: int = 10) -> DataFrame:
     """Per snapshot: the first k raw rows in file order, values as landed."""
     w = Window.partitionBy("batch_id").orderBy(F.col("src_pos").asc())
@@ -180,3 +199,12 @@ SNAPSHOT_PREVIEW_SQL = (
     f"FROM {DISTINCT_RAW_SQL} r "
     "QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY src_pos) <= 10"
 )
+SNAPSHOT_TOTALS_BY_TIER_SQL = _E + f"""
+, t AS (SELECT batch_id, coin_category, count(*) AS asset_count,
+               coalesce(sum(market_cap), 0e0) AS total_market_cap
+        FROM e GROUP BY batch_id, coin_category)
+SELECT *, {_S.round_even(_S.safe_div('total_market_cap',
+                                     'sum(total_market_cap) OVER (PARTITION BY batch_id)')
+                         + ' * 1e2', 4)} AS cap_share_pct
+FROM t
+"""

@@ -118,6 +118,10 @@ def momentum_breakdown_from_tables(spark, tables_dir):
     return summaries.momentum_breakdown(enriched_from_tables(spark, tables_dir))
 
 
+def snapshot_totals_by_tier_from_tables(spark, tables_dir):
+    return summaries.snapshot_totals_by_tier(enriched_from_tables(spark, tables_dir))
+
+
 def top_volatility_from_tables(spark, tables_dir):
     return summaries.top_volatility(enriched_from_tables(spark, tables_dir))
 

@@ -3,8 +3,9 @@
 Raw snapshots are written one file set per ``batch_id`` (a ``batch_id=...``
 directory under the raw folder).  Existing snapshots are never overwritten:
 a batch whose directory already holds rows is skipped, so re-running an
-extraction adds nothing.  The processed "latest" output is a single file set
-that each run replaces.
+extraction adds nothing.  Processed output is replaced by runs: each write
+goes to a new ``run=<n>`` folder and readers take the newest run, so a reader
+never sees a half-written output and nothing already written is deleted.
 
 CSV options are set for an exact round trip: quotes inside values are
 doubled, leading and trailing blanks are kept, NULL is written as ``\\N`` so
@@ -110,38 +111,63 @@ def write_raw_snapshots(rows: DataFrame, raw_dir: str) -> None:
     )
 
 
-def write_processed(enriched: DataFrame, path: str, per_batch: bool = False) -> None:
-    """Replace the processed output at ``path`` with ``enriched`` rows.
+def _runs(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hp):
+        return []
+    runs = []
+    for status in fs.listStatus(hp):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("run="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                runs.append(int(name[len("run="):]))
+    return sorted(runs)
+
+
+def latest_run_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest completed run under ``path`` (None when there is none)."""
+    runs = _runs(spark, path)
+    return f"{path.rstrip('/')}/run={runs[-1]}" if runs else None
+
 
-    With ``per_batch`` the rows go to one file set per ``batch_id``, replacing
-    only the batches present in this write (dynamic partition overwrite).
+def next_run_path(spark: SparkSession, path: str) -> str:
+    """Folder for a new run under ``path``."""
+    runs = _runs(spark, path)
+    return f"{path.rstrip('/')}/run={(runs[-1] + 1) if runs else 1}"
+
+
+def write_processed(enriched: DataFrame, path: str, per_batch: bool = False) -> str:
+    """Write ``enriched`` rows as the new processed output under ``path``.
+
+    With ``per_batch`` the run holds one file set per ``batch_id``.  Returns
+    the run folder written.
     """
+    target = next_run_path(enriched.sparkSession, path)
     writer = (
         enriched.select(*ENRICHED_COLUMNS)
         .sortWithinPartitions("batch_id", "src_pos")
-        .write.options(**_WRITE_OPTIONS)
+        .write.mode("errorifexists")
+        .options(**_WRITE_OPTIONS)
     )
     if per_batch:
-        (
-            writer.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .csv(path)
-        )
-    else:
-        writer.mode("overwrite").csv(path)
+        writer = writer.partitionBy("batch_id")
+    writer.csv(target)
+    return target
 
 
 def read_processed(spark: SparkSession, path: str, per_batch: bool = False) -> DataFrame:
-    """Processed rows with declared types; raises when nothing was written."""
-    if not _path_exists(spark, path):
+    """The newest processed output with declared types; raises when there is none."""
+    run = latest_run_path(spark, path)
+    if run is None:
         raise FileNotFoundError(f"no processed snapshot at {path}")
     ddl = PROCESSED_FILE_DDL
     reader = spark.read.options(**_OWN_READ_OPTIONS)
     if per_batch:
         ddl = _ddl_without(ddl, "batch_id") + ", batch_id STRING"
-        reader = reader.option("basePath", path)
-    return reader.schema(ddl).csv(path).select(*ENRICHED_COLUMNS)
+        reader = reader.option("basePath", run)
+    return reader.schema(ddl).csv(run).select(*ENRICHED_COLUMNS)
 
 
 def read_latest_processed(spark: SparkSession, path: str) -> DataFrame:
