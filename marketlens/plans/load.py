@@ -41,11 +41,34 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+class IncompleteAppendError(RuntimeError):
+    """Stored history holds fewer rows of a load than the load wrote."""
+
+
 def _append(rows: DataFrame, history_path: str) -> int:
+    """Append rows (ids already assigned) and verify that all of them are stored.
+
+    The count comes from an ``Observation`` on the write itself, so the rows
+    are not evaluated twice.  Verification reads back only the id range of
+    this load, so a partly committed append is reported instead of being
+    silently skipped by later loads.
+    """
     obs = Observation("appended")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = rows.observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.min("id").alias("lo"), F.max("id").alias("hi")
+    )
     write_history_rows(observed, history_path)
-    return int(obs.get["rows"])
+    figures = obs.get
+    added = int(figures["rows"])
+    if added:
+        stored = read_history(rows.sparkSession, history_path).filter(
+            F.col("id").between(figures["lo"], figures["hi"])
+        ).count()
+        if stored != added:
+            raise IncompleteAppendError(
+                f"history at {history_path} holds {stored} of {added} rows just appended"
+            )
+    return added
 
 
 def append_history(

@@ -117,3 +117,20 @@ def test_processed_output_is_replaced(spark, scratch):
     back = read_processed(spark, path)
     assert [(r["batch_id"], r["src_pos"]) for r in back.collect()] == [("b", 3)]
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in two.collect())
+
+
+def test_landed_response_files(spark, scratch):
+    folder = os.path.join(scratch, "landing", "2026", "09")
+    os.makedirs(folder)
+    bodies = {"a.json": json.dumps([_element(0), _element(1)]),
+              "b.json": '{"status":{"error_code":429}}', "c.txt": "[]"}
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    responses = payload.read_landed_responses(spark, os.path.join(scratch, "landing"))
+    assert responses.count() == 2
+    rows = payload.scan_market_payload(responses).collect()
+    assert sorted(r["id"] for r in rows) == ["coin-0", "coin-1"]
+    assert rows[0]["batch_id"].endswith("a.json")
+    errors = payload.payload_errors(responses).collect()
+    assert [e["reason"] for e in errors] == ["not_array"]
