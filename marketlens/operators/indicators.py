@@ -104,8 +104,12 @@ def enrich_snapshot(clean: DataFrame) -> DataFrame:
     snapshot's own cap total, so results do not depend on how snapshots are
     grouped into runs.
     """
-    totals = snapshot_cap_totals(clean)
-    joined = clean.join(totals, on="batch_id", how="left")
+    totals = snapshot_cap_totals(clean).withColumnRenamed("batch_id", "_total_batch")
+    # A null-safe key lets no extra filter into the totals branch, so both
+    # branches share one cleaning shuffle instead of cleaning twice.
+    joined = clean.join(
+        totals, clean["batch_id"].eqNullSafe(totals["_total_batch"]), "left"
+    ).drop("_total_batch")
     enriched = joined.withColumns(
         {"market_dominance_pct": dominance(F.col("market_cap"), F.col("_total_cap")),
          **row_indicators()}

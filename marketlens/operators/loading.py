@@ -69,8 +69,10 @@ def first_claims(new_rows: DataFrame, apply_order: Sequence[str]) -> DataFrame:
         F.min(F.struct(*order)).alias("_first")
     )
     first = first.withColumnRenamed("extracted_at", "_t")
+    # Null-safe keys throughout: no filter is inferred into the aggregate's
+    # branch, so both sides share one evaluation of ``new_rows``.
     cond = [new_rows["extracted_at"].eqNullSafe(first["_t"])]
-    cond += [new_rows[c] == first[f"_first.{c}"] for c in order]
+    cond += [new_rows[c].eqNullSafe(first[f"_first.{c}"]) for c in order]
     return new_rows.join(first, cond, "left_semi")
 
 

@@ -3,7 +3,8 @@
 The state has one row per ``coin_id``.  A merge keeps, per asset, the row
 with the greatest ``extracted_at`` over the stored state and the incoming
 rows; on a tie an incoming row beats a stored one, then the greater
-``batch_id``, then the lower ``src_pos`` (stored rows: the greater id).  The
+``batch_id`` wins, then the lower ``src_pos`` (between stored rows, the
+greater id).  The
 choice is one ``max_by`` aggregation over the union, which combines map-side,
 so a hot asset costs no more than any other.  Merging the same input again
 gives the same state.
@@ -27,8 +28,8 @@ def _candidates(rows: DataFrame, incoming: bool) -> DataFrame:
         tie = F.struct(F.lit(1).alias("src"), F.col("batch_id").alias("b"),
                        (-F.col("src_pos")).alias("p"))
     else:
-        tie = F.struct(F.lit(0).alias("src"), F.lit("").alias("b"),
-                       F.coalesce(F.col("id"), F.lit(None).cast("bigint")).alias("p"))
+        tie = F.struct(F.lit(0).alias("src"), F.col("batch_id").alias("b"),
+                       F.col("id").alias("p"))
     return rows.select(
         "coin_id",
         F.struct(F.col("extracted_at").alias("t"), tie.alias("tie")).alias("_rank"),
@@ -58,7 +59,7 @@ WITH inc AS (SELECT * FROM processed_quotes
 cand AS (
   SELECT coin_id, symbol, name, current_price, market_cap, market_cap_rank,
          momentum_signal, coin_category, extracted_at, batch_id,
-         0 AS src, '' AS b, id AS p
+         0 AS src, batch_id AS b, id AS p
   FROM coin_history WHERE coin_id IS NOT NULL AND extracted_at IS NOT NULL
   UNION ALL
   SELECT coin_id, symbol, name, current_price, market_cap,
