@@ -61,13 +61,10 @@ def with_previous(
     )
 
     inner = Window.partitionBy(*part).orderBy(*order)
-    # Null-safe keys keep the optimizer from adding filters to one branch
-    # only, so the bucket aggregate reuses the scan of ``b``.
-    renamed = before.select(
-        *[F.col(c).alias(f"__k_{c}") for c in part], F.col("__before")
-    )
-    cond = [b[c].eqNullSafe(renamed[f"__k_{c}"]) for c in part]
-    joined = b.join(renamed, cond, "left").drop(*[f"__k_{c}" for c in part])
+    # A plain equi-join on (key, bucket): when the bucket table is too large to
+    # broadcast, the join's hash partitioning is exactly what the inner window
+    # needs, so the rows are shuffled once.
+    joined = b.join(before, on=part, how="left")
     first_in_bucket = F.lag(F.lit(1)).over(inner).isNull()
     prev = {
         f"{prefix}{c}": F.when(first_in_bucket, F.col(f"__before.{c}")).otherwise(
