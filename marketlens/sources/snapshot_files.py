@@ -100,9 +100,11 @@ def write_raw_snapshots(rows: DataFrame, raw_dir: str) -> None:
     """Write each new ``batch_id`` as its own raw file set; never touch existing ones."""
     spark = rows.sparkSession
     new = rows.join(written_batches(spark, raw_dir), "batch_id", "left_anti")
+    # ``rebalance`` groups a snapshot's rows into few files while adaptive
+    # execution splits an oversized snapshot across tasks and merges small ones.
     (
         new.select(*CLEAN_COLUMNS)
-        .repartition("batch_id")
+        .hint("rebalance", "batch_id")
         .sortWithinPartitions("batch_id", "src_pos")
         .write.mode("append")
         .options(**_WRITE_OPTIONS)
@@ -145,9 +147,11 @@ def write_processed(enriched: DataFrame, path: str, per_batch: bool = False) ->
     the run folder written.
     """
     target = next_run_path(enriched.sparkSession, path)
+    rows = enriched.select(*ENRICHED_COLUMNS)
+    if per_batch:
+        rows = rows.hint("rebalance", "batch_id")
     writer = (
-        enriched.select(*ENRICHED_COLUMNS)
-        .sortWithinPartitions("batch_id", "src_pos")
+        rows.sortWithinPartitions("batch_id", "src_pos")
         .write.mode("errorifexists")
         .options(**_WRITE_OPTIONS)
     )
