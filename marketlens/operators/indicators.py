@@ -97,6 +97,15 @@ def row_indicators() -> dict[str, Column]:
     }
 
 
+def with_row_indicators(clean: DataFrame) -> DataFrame:
+    """Cleaned rows plus the six indicators that need no snapshot total.
+
+    Summaries that do not use market dominance start from here and skip the
+    per-snapshot totals join.
+    """
+    return clean.withColumns(row_indicators())
+
+
 def enrich_snapshot(clean: DataFrame) -> DataFrame:
     """Add the seven indicators to cleaned rows of any number of snapshots.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import sql_text as _S
 from marketlens.functions.numeric import round_even, safe_divide
 from marketlens.operators.cleaning import DISTINCT_RAW_SQL, distinct_rows
-from marketlens.operators.indicators import ENRICHED_ROWS_SQL
+from marketlens.operators.indicators import ENRICHED_ROWS_SQL, dominance
 
 DEFAULT_SYMBOL = "BTC"
 
@@ -76,15 +76,22 @@ def snapshot_summary(enriched: DataFrame, symbol: str = DEFAULT_SYMBOL) -> DataF
     """Per snapshot, the analyst summary in one aggregation pass.
 
     asset count, total cap, dominance of the first ``symbol`` row (NULL when the
-    snapshot lacks it), strong-buy and sell counts.
+    snapshot lacks it), strong-buy and sell counts.  Rows without a
+    ``market_dominance_pct`` column get the dominance from the aggregates
+    themselves (that row's cap over the snapshot's total, rounded as the
+    indicator is), so no per-row totals join is needed.
     """
     is_symbol = F.col("symbol") == F.lit(symbol)
+    first_pos = F.when(is_symbol, F.col("src_pos"))
+    total = F.sum("market_cap")
+    if "market_dominance_pct" in enriched.columns:
+        leader = F.min_by(F.col("market_dominance_pct"), first_pos)
+    else:
+        leader = dominance(F.min_by(F.col("market_cap"), first_pos), total)
     return enriched.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("asset_count"),
-        F.coalesce(F.sum("market_cap"), F.lit(0.0)).alias("total_market_cap"),
-        F.min_by(
-            F.col("market_dominance_pct"), F.when(is_symbol, F.col("src_pos"))
-        ).alias("btc_dominance_pct"),
+        F.coalesce(total, F.lit(0.0)).alias("total_market_cap"),
+        leader.alias("btc_dominance_pct"),
         F.count_if(F.col("momentum_signal") == "strong_buy").alias("strong_buy_count"),
         F.count_if(F.col("momentum_signal") == "sell").alias("sell_count"),
     )

@@ -30,6 +30,11 @@ def enriched_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.enrich_snapshot(cleaning.clean_snapshot(_raw(spark, tables_dir)))
 
 
+def row_indicators_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw snapshot cleaned, with the indicators that need no snapshot total."""
+    return indicators.with_row_indicators(cleaning.clean_snapshot(_raw(spark, tables_dir)))
+
+
 # --- cleaning ---------------------------------------------------------------
 def clean_snapshot_from_tables(spark, tables_dir):
     return cleaning.clean_snapshot(_raw(spark, tables_dir))
@@ -89,8 +94,10 @@ def enrich_snapshot_from_tables(spark, tables_dir):
 
 
 def _indicator(name):
+    source = enriched_from_tables if name == "market_dominance_pct" else row_indicators_from_tables
+
     def run(spark, tables_dir):
-        return indicators.indicator_only(enriched_from_tables(spark, tables_dir), name)
+        return indicators.indicator_only(source(spark, tables_dir), name)
     run.__name__ = f"{name}_from_tables"
     run.__doc__ = f"``{name}`` of every cleaned raw row, keyed by batch_id and src_pos."
     return run
@@ -107,23 +114,23 @@ price_position_from_tables = _indicator("price_position")
 
 # --- per-snapshot summaries -------------------------------------------------
 def snapshot_totals_from_tables(spark, tables_dir):
-    return summaries.snapshot_totals(enriched_from_tables(spark, tables_dir))
+    return summaries.snapshot_totals(row_indicators_from_tables(spark, tables_dir))
 
 
 def signal_counts_from_tables(spark, tables_dir):
-    return summaries.signal_counts(enriched_from_tables(spark, tables_dir))
+    return summaries.signal_counts(row_indicators_from_tables(spark, tables_dir))
 
 
 def momentum_breakdown_from_tables(spark, tables_dir):
-    return summaries.momentum_breakdown(enriched_from_tables(spark, tables_dir))
+    return summaries.momentum_breakdown(row_indicators_from_tables(spark, tables_dir))
 
 
 def snapshot_totals_by_tier_from_tables(spark, tables_dir):
-    return summaries.snapshot_totals_by_tier(enriched_from_tables(spark, tables_dir))
+    return summaries.snapshot_totals_by_tier(row_indicators_from_tables(spark, tables_dir))
 
 
 def top_volatility_from_tables(spark, tables_dir):
-    return summaries.top_volatility(enriched_from_tables(spark, tables_dir))
+    return summaries.top_volatility(row_indicators_from_tables(spark, tables_dir))
 
 
 def symbol_dominance_from_tables(spark, tables_dir, symbol: str = "BTC"):
@@ -131,7 +138,7 @@ def symbol_dominance_from_tables(spark, tables_dir, symbol: str = "BTC"):
 
 
 def snapshot_summary_from_tables(spark, tables_dir):
-    return summaries.snapshot_summary(enriched_from_tables(spark, tables_dir))
+    return summaries.snapshot_summary(row_indicators_from_tables(spark, tables_dir))
 
 
 def dominance_sum_check_from_tables(spark, tables_dir):
