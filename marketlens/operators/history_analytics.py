@@ -81,6 +81,32 @@ def rank_movers(history: DataFrame) -> DataFrame:
     )
 
 
+def asset_return_summary(history: DataFrame) -> DataFrame:
+    """Per asset: first and last stored price, their times and the simple return.
+
+    Only observations with a price count.  ``return_pct`` = (last / first - 1)
+    * 100, unrounded; NULL when the first price is 0.  First and last are
+    ``min_by``/``max_by`` over (extracted_at, id), combined map-side.
+    """
+    pos = _series_position()
+    priced = _observed(history).filter(F.col("current_price").isNotNull())
+    agg = priced.groupBy("coin_id").agg(
+        F.min("extracted_at").alias("first_seen"),
+        F.max("extracted_at").alias("last_seen"),
+        F.min_by("current_price", pos).alias("first_price"),
+        F.max_by("current_price", pos).alias("last_price"),
+        F.count(F.lit(1)).alias("observations"),
+    )
+    ret = F.when(
+        F.col("first_price") != 0.0,
+        (F.col("last_price") / F.col("first_price") - 1.0) * 100.0,
+    )
+    return agg.select(
+        "coin_id", "first_seen", "last_seen", "first_price", "last_price",
+        ret.alias("return_pct"), "observations",
+    )
+
+
 def _consecutive(history: DataFrame, column: str, bucket_unit: str) -> DataFrame:
     rows = _observed(history).select("id", "coin_id", "extracted_at", column)
     return with_previous(
@@ -453,3 +479,13 @@ SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000
 FROM s WHERE gap_start IS NOT NULL
   AND epoch_us(gap_end) - epoch_us(gap_start) > CAST(21600 AS BIGINT) * 1000000
 """
+ASSET_RETURN_SUMMARY_SQL = f"""
+SELECT coin_id, first_seen, last_seen, first_price, last_price,
+       CASE WHEN first_price <> 0e0 THEN (last_price / first_price - 1e0) * 1e2 END AS return_pct,
+       observations
+FROM (SELECT coin_id, min(extracted_at) AS first_seen, max(extracted_at) AS last_seen,
+             first(current_price ORDER BY extracted_at, id) AS first_price,
+             last(current_price ORDER BY extracted_at, id) AS last_price,
+             count(*) AS observations
+      FROM {_OBSERVED_SQL} h WHERE current_price IS NOT NULL GROUP BY coin_id)
+"""

@@ -68,6 +68,7 @@ def report_job_from_tables(spark, tables_dir):
 latest_per_asset_from_tables = _on_history(ha.latest_per_asset)
 asset_timeline_from_tables = _on_history(ha.asset_timeline)
 rank_movers_from_tables = _on_history(ha.rank_movers)
+asset_return_summary_from_tables = _on_history(ha.asset_return_summary)
 signal_transitions_from_tables = _on_history(ha.signal_transitions)
 category_migrations_from_tables = _on_history(ha.category_migrations)
 daily_category_breakdown_from_tables = _on_history(ha.daily_category_breakdown)
