@@ -15,9 +15,10 @@ and falls back to a shuffled hash/sort-merge join when they are not.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import nan_to_null
@@ -76,9 +77,14 @@ def first_claims(new_rows: DataFrame, apply_order: Sequence[str]) -> DataFrame:
     return new_rows.join(first, cond, "left_semi")
 
 
-def stamp_loaded_at(rows: DataFrame, load_time) -> DataFrame:
+def timestamp_ntz_literal(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone is applied."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
+
+
+def stamp_loaded_at(rows: DataFrame, load_time: _dt.datetime) -> DataFrame:
     """Every row of a load gets the same ``loaded_at`` (a TIMESTAMP_NTZ value)."""
-    return rows.withColumn("loaded_at", F.lit(load_time).cast("timestamp_ntz"))
+    return rows.withColumn("loaded_at", timestamp_ntz_literal(load_time))
 
 
 def as_history_rows(
