@@ -134,3 +134,30 @@ def test_landed_response_files(spark, scratch):
     assert rows[0]["batch_id"].endswith("a.json")
     errors = payload.payload_errors(responses).collect()
     assert [e["reason"] for e in errors] == ["not_array"]
+
+
+def test_missing_inputs_raise(spark, scratch):
+    import pytest
+
+    from marketlens.plans.load import latest_batch
+    from marketlens.plans.transform import transform_job
+
+    with pytest.raises(FileNotFoundError):
+        read_processed(spark, os.path.join(scratch, "nothing-here"))
+    empty = raw_frame(spark, [])
+    with pytest.raises(FileNotFoundError):
+        latest_batch(empty)
+    with pytest.raises(FileNotFoundError):
+        transform_job(spark, empty, os.path.join(scratch, "processed"))
+    assert read_raw_snapshots(spark, os.path.join(scratch, "no-raw")).count() == 0
+
+
+def test_latest_raw_is_the_greatest_batch_id(spark, scratch):
+    from marketlens.plans.transform import transform_job
+
+    rows = [raw_row(batch_id="mkt_20260102", src_pos=0, coin_id="old"),
+            raw_row(batch_id="mkt_20260103", src_pos=0, coin_id="new"),
+            raw_row(batch_id="mkt_20260101_r", src_pos=0, coin_id="older")]
+    written, summary = transform_job(spark, raw_frame(spark, rows), os.path.join(scratch, "p"))
+    assert [r["coin_id"] for r in written.collect()] == ["new"]
+    assert summary["snapshot_summary"].collect()[0]["asset_count"] == 1
