@@ -8,8 +8,8 @@
     python -m marketlens ingest    --landing L --history H --checkpoint C
 
 ``--responses`` is a Parquet table of landed responses or a folder of landed
-JSON files; ``--raw`` is a Parquet table of raw rows or a folder of raw CSV
-files; ``--processed`` is a Parquet table of enriched rows or a processed
+JSON files; ``--raw`` is a Parquet table of raw rows, a raw folder written by
+``extract``, or with ``--flat`` a folder of one-CSV-per-snapshot files; ``--processed`` is a Parquet table of enriched rows or a processed
 output folder written by ``transform``.  The session comes from the
 environment (``spark-submit`` settings); ``spark.checkpoint.dir`` must name a
 shared folder for jobs that assign ids.
@@ -25,7 +25,11 @@ from marketlens.operators.loading import typed_enriched
 from marketlens.plans import etl, extract, load, transform
 from marketlens.sources.history import read_history
 from marketlens.sources.payload import read_landed_responses
-from marketlens.sources.snapshot_files import read_processed, read_raw_snapshots
+from marketlens.sources.snapshot_files import (
+    read_flat_raw_csv,
+    read_processed,
+    read_raw_snapshots,
+)
 from marketlens.streaming import ingest
 
 
@@ -35,9 +39,11 @@ def _responses(spark: SparkSession, path: str) -> DataFrame:
     return read_landed_responses(spark, path)
 
 
-def _raw(spark: SparkSession, path: str) -> DataFrame:
+def _raw(spark: SparkSession, path: str, flat: bool) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
+    if flat:
+        return read_flat_raw_csv(spark, path)
     return read_raw_snapshots(spark, path, as_text=True)
 
 
@@ -64,6 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--raw", required=True)
     p.add_argument("--processed", required=True)
     p.add_argument("--all", action="store_true")
+    p.add_argument("--flat", action="store_true", help="raw folder holds flat CSV files")
     p.add_argument("--quarantine")
     p = sub.add_parser("load")
     p.add_argument("--processed", required=True)
@@ -86,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
         _show({"preview": preview})
     elif args.job == "transform":
         run = transform.transform_all_batches if args.all else transform.transform_job
-        _, summary = run(spark, _raw(spark, args.raw), args.processed, args.quarantine)
+        _, summary = run(spark, _raw(spark, args.raw, args.flat), args.processed, args.quarantine)
         _show(summary)
     elif args.job == "load":
         run = load.load_job if args.latest_only else load.load_all_batches

@@ -18,7 +18,7 @@ schema, so a date-like ``batch_id`` never turns into a date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.schemas import (
@@ -74,16 +74,15 @@ def _ddl_without(ddl: str, name: str) -> str:
 def read_raw_snapshots(spark: SparkSession, raw_dir: str, as_text: bool = False) -> DataFrame:
     """Every raw snapshot under ``raw_dir`` with declared types.
 
-    ``as_text`` reads price, cap, rank, volume and time as text, for files
-    landed by an outside extractor that cleaning should parse leniently.
+    ``as_text`` reads price, cap, rank, volume and time as text, so that
+    cleaning parses them leniently.
     """
     ddl = RAW_TEXT_DDL if as_text else RAW_FILE_DDL
     if not _path_exists(spark, raw_dir):
         return spark.createDataFrame([], ddl)
     file_ddl = _ddl_without(ddl, "batch_id") + ", batch_id STRING"
-    options = _READ_OPTIONS if as_text else _OWN_READ_OPTIONS
     rows = (
-        spark.read.options(**options)
+        spark.read.options(**_OWN_READ_OPTIONS)
         .option("basePath", raw_dir)
         .schema(file_ddl)
         .csv(raw_dir)
@@ -91,6 +90,46 @@ def read_raw_snapshots(spark: SparkSession, raw_dir: str, as_text: bool = False)
     return rows.select("batch_id", "src_pos", *[c for c in CLEAN_COLUMNS[2:]])
 
 
+# The flat raw file layout of an outside extractor: one CSV per snapshot, no
+# snapshot id or row number columns, number columns as text.
+FLAT_RAW_DDL = (
+    "coin_id STRING, symbol STRING, name STRING, current_price STRING, market_cap STRING, "
+    "market_cap_rank STRING, total_volume STRING, high_24h DOUBLE, low_24h DOUBLE, "
+    "price_change_24h DOUBLE, pct_change_1h DOUBLE, pct_change_24h DOUBLE, "
+    "pct_change_7d DOUBLE, circulating_supply DOUBLE, ath DOUBLE, ath_change_pct DOUBLE, "
+    "extracted_at STRING"
+)
+
+
+def read_flat_raw_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Raw snapshot files in the flat layout, one snapshot per file.
+
+    ``batch_id`` is the file name without its extension and ``src_pos`` the
+    0-based row order inside the file, so "first row per asset" keeps its
+    meaning.  Files are read whole (quoted values may span lines), which
+    keeps each file's rows in order inside one task; the row number is a
+    window over that one file.  An empty field is NULL, as such extractors
+    write it.
+    """
+    rows = (
+        spark.read.options(**_READ_OPTIONS)
+        .option("pathGlobFilter", glob)
+        .schema(FLAT_RAW_DDL)
+        .csv(folder)
+        .withColumns({
+            "_file": F.col("_metadata.file_path"),
+            "_order": F.monotonically_increasing_id(),
+        })
+    )
+    in_file = Window.partitionBy("_file").orderBy("_order")
+    name = F.regexp_extract(F.col("_file"), r"([^/]+?)(\.[^./]*)?$", 1)
+    return rows.select(
+        name.alias("batch_id"),
+        (F.row_number().over(in_file) - 1).cast("bigint").alias("src_pos"),
+        *[c.split(" ")[0] for c in FLAT_RAW_DDL.split(", ")],
+    )
+
+
 def written_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ``batch_id`` values that already have a raw file set."""
     return read_raw_snapshots(spark, raw_dir).select("batch_id").distinct()

@@ -161,3 +161,37 @@ def test_latest_raw_is_the_greatest_batch_id(spark, scratch):
     written, summary = transform_job(spark, raw_frame(spark, rows), os.path.join(scratch, "p"))
     assert [r["coin_id"] for r in written.collect()] == ["new"]
     assert summary["snapshot_summary"].collect()[0]["asset_count"] == 1
+
+
+def test_flat_raw_files_keep_file_order(spark, scratch):
+    from marketlens.operators.cleaning import clean_snapshot
+    from marketlens.sources.snapshot_files import FLAT_RAW_DDL, read_flat_raw_csv
+
+    folder = os.path.join(scratch, "flat")
+    os.makedirs(folder)
+    header = ",".join(c.split(" ")[0] for c in FLAT_RAW_DDL.split(", "))
+    # Made-up snapshot files in the flat layout: a gap-filled rank (42.0), a
+    # missing 1h change, a quoted name with a comma and an asset listed twice.
+    lines = [
+        'zen,BTC,Zen,100.5,1000000000.0,1.0,5.0,101,99,1,0.5,1,2,10,200,-50,2026-03-15 15:47:21',
+        'acme,ACM,"Acme, ""One""",,2000.0,42.0,1,2,1,0,,1,1,1,2,-1,2026-03-15 15:47:21',
+        'acme,ACM,Acme,7,2000,42,1,2,1,0,1,1,1,1,2,-1,2026-03-15 15:47:21',
+        'zen,BTC,Zen,100.4,1000000000,1,5,101,99,1,0.5,1,2,10,200,-50,2026-03-15 15:47:21',
+    ]
+    with open(os.path.join(folder, "crypto_20260315_211721.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + "\n".join(lines) + "\n")
+    with open(os.path.join(folder, "crypto_20260316_080000.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + lines[0] + "\n")
+    rows = read_flat_raw_csv(spark, folder, "crypto_*.csv")
+    got = sorted((r["batch_id"], r["src_pos"], r["coin_id"], r["name"]) for r in rows.collect())
+    assert got == [
+        ("crypto_20260315_211721", 0, "zen", "Zen"),
+        ("crypto_20260315_211721", 1, "acme", 'Acme, "One"'),
+        ("crypto_20260315_211721", 2, "acme", "Acme"),
+        ("crypto_20260315_211721", 3, "zen", "Zen"),
+        ("crypto_20260316_080000", 0, "zen", "Zen"),
+    ]
+    clean = {(r["batch_id"], r["coin_id"]): r for r in clean_snapshot(rows).collect()}
+    assert clean[("crypto_20260315_211721", "acme")]["current_price"] == 7.0
+    assert clean[("crypto_20260315_211721", "acme")]["market_cap_rank"] == 42
+    assert clean[("crypto_20260315_211721", "zen")]["current_price"] == 100.5
