@@ -166,6 +166,22 @@ def price_position_breakdown(history: DataFrame) -> DataFrame:
     )
 
 
+def daily_signal_share(history: DataFrame) -> DataFrame:
+    """Per day and momentum signal: observations and their percent of the day's observations.
+
+    A breadth measure: how much of the tracked market carries each signal.
+    The share is unrounded.  The window runs over the per-(day, signal)
+    aggregate, at most four rows per day.
+    """
+    counts = (
+        history.filter(F.col("extract_date").isNotNull())
+        .groupBy("extract_date", "momentum_signal")
+        .agg(F.count(F.lit(1)).alias("observations"))
+    )
+    day_total = F.sum("observations").over(Window.partitionBy("extract_date"))
+    return counts.withColumn("share_pct", F.col("observations") * 100.0 / day_total)
+
+
 def universe_changes(history: DataFrame) -> DataFrame:
     """Assets entering or leaving the tracked set from one day with data to the next."""
     present = (
@@ -489,3 +505,9 @@ FROM (SELECT coin_id, min(extracted_at) AS first_seen, max(extracted_at) AS last
              count(*) AS observations
       FROM {_OBSERVED_SQL} h WHERE current_price IS NOT NULL GROUP BY coin_id)
 """
+DAILY_SIGNAL_SHARE_SQL = """
+SELECT extract_date, momentum_signal, observations,
+       observations * 1e2 / sum(observations) OVER (PARTITION BY extract_date) AS share_pct
+FROM (SELECT extract_date, momentum_signal, count(*) AS observations FROM coin_history
+      WHERE extract_date IS NOT NULL GROUP BY extract_date, momentum_signal)
+"""

@@ -74,6 +74,7 @@ category_migrations_from_tables = _on_history(ha.category_migrations)
 daily_category_breakdown_from_tables = _on_history(ha.daily_category_breakdown)
 category_signal_matrix_from_tables = _on_history(ha.category_signal_matrix)
 price_position_breakdown_from_tables = _on_history(ha.price_position_breakdown)
+daily_signal_share_from_tables = _on_history(ha.daily_signal_share)
 universe_changes_from_tables = _on_history(ha.universe_changes)
 asset_first_last_seen_from_tables = _on_history(ha.asset_first_last_seen)
 asset_daily_ohlc_from_tables = _on_history(ha.asset_daily_ohlc)
