@@ -110,16 +110,16 @@ INCOMING_ROWS_SQL = """
  FROM processed_quotes QUALIFY row_number() OVER (PARTITION BY batch_id, src_pos) = 1)
 """
 LOADED_TIMESTAMPS_SQL = "SELECT DISTINCT extracted_at FROM coin_history"
-_NEW_ROWS_SQL = f"""
+NEW_ROWS_SQL = f"""
 (SELECT * FROM {INCOMING_ROWS_SQL} inc WHERE NOT EXISTS (
    SELECT 1 FROM coin_history h WHERE h.extracted_at IS NOT DISTINCT FROM inc.extracted_at))
 """
-UNLOADED_ROWS_SQL = f"SELECT batch_id, src_pos, coin_id, extracted_at FROM {_NEW_ROWS_SQL} n"
+UNLOADED_ROWS_SQL = f"SELECT batch_id, src_pos, coin_id, extracted_at FROM {NEW_ROWS_SQL} n"
 ASSIGN_ROW_IDS_SQL = f"""
 SELECT batch_id, src_pos,
        (SELECT coalesce(max(id), 0) FROM coin_history)
          + row_number() OVER (ORDER BY batch_id, src_pos) AS id
-FROM {_NEW_ROWS_SQL} n
+FROM {NEW_ROWS_SQL} n
 """
 SCAN_PROCESSED_LATEST_SQL = f"""
 SELECT * FROM {INCOMING_ROWS_SQL} inc

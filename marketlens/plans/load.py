@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ids import assign_dense_ids
 from marketlens.operators.loading import (
+    INCOMING_ROWS_SQL,
     LOAD_ORDER,
     as_history_rows,
     first_claims,
@@ -217,3 +218,33 @@ def sequential_load(
 def report_job(history: DataFrame) -> dict[str, DataFrame]:
     """The five fixed reports over a history DataFrame."""
     return all_reports(history)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``processed_quotes`` and ``coin_history``: the
+# per-snapshot load figures.
+# ---------------------------------------------------------------------------
+def _load_report_sql(only_latest: bool) -> str:
+    latest = ("WHERE batch_id = (SELECT max(batch_id) FROM processed_quotes)"
+              if only_latest else "")
+    return f"""
+WITH inc AS (SELECT * FROM {INCOMING_ROWS_SQL} i {latest}),
+new AS (SELECT * FROM inc WHERE NOT EXISTS (
+          SELECT 1 FROM coin_history h WHERE h.extracted_at IS NOT DISTINCT FROM inc.extracted_at)),
+b AS (SELECT batch_id, count(*) AS incoming_rows FROM inc GROUP BY batch_id),
+a AS (SELECT batch_id, count(*) AS rows_added,
+             count(*) FILTER (WHERE current_price IS NULL) AS null_added
+      FROM new GROUP BY batch_id),
+s AS (SELECT batch_id, count(*) AS stored, count(*) FILTER (WHERE current_price IS NULL) AS null_stored
+      FROM coin_history GROUP BY batch_id)
+SELECT b.batch_id, incoming_rows, coalesce(rows_added, 0) AS rows_added,
+       coalesce(stored, 0) + coalesce(rows_added, 0) AS stored_rows,
+       coalesce(null_stored, 0) + coalesce(null_added, 0) AS null_prices,
+       coalesce(stored, 0) + coalesce(rows_added, 0) > 0
+         AND coalesce(null_stored, 0) + coalesce(null_added, 0) = 0 AS passed
+FROM b LEFT JOIN a USING (batch_id) LEFT JOIN s USING (batch_id)
+"""
+
+
+LOAD_ALL_BATCHES_SQL = _load_report_sql(only_latest=False)
+LOAD_JOB_SQL = _load_report_sql(only_latest=True)
