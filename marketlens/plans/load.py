@@ -31,8 +31,10 @@ from marketlens.operators.loading import (
 from marketlens.operators.reports import all_reports
 from marketlens.sources.history import (
     create_history_table,
-    max_stored_id,
     read_history,
+    refresh_times_index,
+    stored_max_id,
+    stored_times,
     write_history_rows,
 )
 
@@ -85,11 +87,12 @@ def append_history(
     and their count.  A replay of the same input appends nothing.
     """
     load_time = load_time or utc_now()
-    history = create_history_table(spark, history_path)
-    base = max_stored_id(history)
-    new = unloaded_rows(incoming, history)
+    create_history_table(spark, history_path)
+    base = stored_max_id(spark, history_path)
+    new = unloaded_rows(incoming, stored_times(spark, history_path))
     rows = as_history_rows(new, base, load_time, order)
     added = _append(rows, history_path)
+    refresh_times_index(spark, history_path)
     return rows, added
 
 
@@ -201,11 +204,12 @@ def sequential_load(
         chunk = todo.filter(F.col("batch_id") <= F.lit(end))
         if lower is not None:
             chunk = chunk.filter(F.col("batch_id") > F.lit(lower))
-        history = read_history(spark, history_path)
-        base = max_stored_id(history)
-        winners = first_claims(unloaded_rows(chunk, history), ["batch_id"])
+        base = stored_max_id(spark, history_path)
+        winners = first_claims(unloaded_rows(chunk, stored_times(spark, history_path)),
+                               ["batch_id"])
         stamp = load_time or utc_now()
         added = _append(as_history_rows(winners, base, stamp), history_path)
+        refresh_times_index(spark, history_path)
         last_step += 1
         spark.createDataFrame(
             [(last_step, end, added, stamp)], PROGRESS_DDL

@@ -92,5 +92,88 @@ def max_stored_id(history: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
+# ---------------------------------------------------------------------------
+# Loaded-times index.
+# ---------------------------------------------------------------------------
+# Beside the history rows (under a folder Spark's readers skip because its name
+# starts with an underscore) each version holds the distinct stored extraction
+# times and the largest id they cover.  Loads read the newest version plus only
+# the history rows with larger ids, which Parquet statistics on the increasing
+# ids let Spark skip to, instead of every stored time.  The index is derived
+# from append-only history, so it never lists a time that is not stored; a
+# stale or missing index costs speed, never correctness.
+TIMES_INDEX = "_loaded_times"
+TIMES_DDL = "extracted_at TIMESTAMP_NTZ, upto_id BIGINT"
+
+
+def _index_path(history_path: str) -> str:
+    return os.path.join(history_path, TIMES_INDEX)
+
+
+def _index_versions(spark: SparkSession, history_path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(_index_path(history_path))
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hp):
+        return []
+    found = []
+    for status in fs.listStatus(hp):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def _indexed(spark: SparkSession, history_path: str) -> tuple[DataFrame | None, int, int]:
+    versions = _index_versions(spark, history_path)
+    if not versions:
+        return None, 0, 0
+    index = spark.read.schema(TIMES_DDL).parquet(
+        os.path.join(_index_path(history_path), f"v={versions[-1]}")
+    )
+    covered = index.agg(F.max("upto_id")).first()[0] or 0
+    return index, int(covered), versions[-1]
+
+
+def stored_times(spark: SparkSession, history_path: str) -> DataFrame:
+    """Distinct stored extraction times (NULL once if stored), read through the index."""
+    index, covered, _ = _indexed(spark, history_path)
+    history = read_history(spark, history_path)
+    if index is None:
+        return history.select("extracted_at").distinct()
+    recent = history.filter(F.col("id") > F.lit(covered)).select("extracted_at")
+    return index.select("extracted_at").unionByName(recent).distinct()
+
+
+def refresh_times_index(spark: SparkSession, history_path: str) -> None:
+    """Write a new index version covering every stored row (reads index + newer rows only)."""
+    index, covered, version = _indexed(spark, history_path)
+    history = read_history(spark, history_path)
+    recent = history.filter(F.col("id") > F.lit(covered))
+    upto = recent.agg(F.max("id")).first()[0]
+    if upto is None:
+        return
+    times = recent.select("extracted_at")
+    if index is not None:
+        times = index.select("extracted_at").unionByName(times)
+    (
+        times.distinct()
+        .withColumn("upto_id", F.lit(int(upto)).cast("bigint"))
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .parquet(os.path.join(_index_path(history_path), f"v={version + 1}"))
+    )
+
+
+def stored_max_id(spark: SparkSession, history_path: str) -> int:
+    """Largest stored id, reading only rows newer than the index (0 when empty)."""
+    _, covered, _ = _indexed(spark, history_path)
+    newer = read_history(spark, history_path).filter(F.col("id") > F.lit(covered))
+    value = newer.agg(F.max("id")).first()[0]
+    return int(value) if value is not None else covered
+
+
 # Reference SQL (DuckDB): the stored rows, unchanged.
 STORED_HISTORY_SQL = "SELECT * FROM coin_history"

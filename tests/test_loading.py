@@ -106,3 +106,30 @@ def test_unloaded_rows_is_null_safe(spark):
     stored = enriched.filter(F.col("batch_id") == "B")
     new = unloaded_rows(enriched, stored)
     assert sorted(r["batch_id"] for r in new.collect()) == ["A", "C", "D"]
+
+
+def test_times_index_is_only_a_shortcut(spark, scratch):
+    from marketlens.sources.history import (
+        TIMES_INDEX,
+        refresh_times_index,
+        stored_max_id,
+        stored_times,
+    )
+
+    path = os.path.join(scratch, "history")
+    first = [raw_row(batch_id="b1", src_pos=i, coin_id=f"c{i}",
+                     extracted_at=f"2026-03-15 1{i}:00:00") for i in range(3)]
+    load.append_history(spark, path, _enriched(spark, first), LOAD_TIME)
+    assert os.path.isdir(os.path.join(path, TIMES_INDEX))
+    assert read_history(spark, path).count() == 3
+    # Rows written without refreshing the index are still seen through history.
+    from marketlens.operators.loading import as_history_rows
+    from marketlens.sources.history import write_history_rows
+
+    later = [raw_row(batch_id="b2", src_pos=0, coin_id="z", extracted_at="2026-03-16 09:00:00")]
+    write_history_rows(as_history_rows(_enriched(spark, later), 3, LOAD_TIME), path)
+    assert len(stored_times(spark, path).collect()) == 4 and stored_max_id(spark, path) == 4
+    _, again = load.append_history(spark, path, _enriched(spark, first + later), LOAD_TIME)
+    assert again == 0
+    refresh_times_index(spark, path)
+    assert len(stored_times(spark, path).collect()) == 4
