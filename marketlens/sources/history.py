@@ -55,6 +55,8 @@ def create_history_table(spark: SparkSession, path: str, seed: DataFrame | None
     if not history_exists(spark, path):
         rows = seed.select(*HISTORY_COLUMNS) if seed is not None else empty_history(spark)
         write_history_rows(rows, path, mode="errorifexists")
+        if seed is not None:
+            refresh_times_index(spark, path)
     return read_history(spark, path)
 
 
