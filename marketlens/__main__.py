@@ -76,11 +76,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--processed", required=True)
     p.add_argument("--history", required=True)
     p.add_argument("--latest-only", action="store_true")
+    p.add_argument("--reports-dir", help="also write the five reports here")
     p = sub.add_parser("report")
     p.add_argument("--history", required=True)
     p = sub.add_parser("etl")
     for name in ("--responses", "--raw-dir", "--processed-dir", "--history"):
         p.add_argument(name, required=True)
+    p.add_argument("--reports-dir", help="also write the five reports here")
     p = sub.add_parser("ingest")
     for name in ("--landing", "--history", "--checkpoint"):
         p.add_argument(name, required=True)
@@ -97,13 +99,15 @@ def main(argv: list[str] | None = None) -> None:
         _show(summary)
     elif args.job == "load":
         run = load.load_job if args.latest_only else load.load_all_batches
-        report, reports = run(spark, args.history, _processed(spark, args.processed))
+        report, reports = run(spark, args.history, _processed(spark, args.processed),
+                              reports_dir=args.reports_dir)
         _show({"load": report, **reports})
     elif args.job == "report":
         _show(load.report_job(read_history(spark, args.history)))
     elif args.job == "etl":
         counts, reports = etl.etl_job(spark, _responses(spark, args.responses), args.raw_dir,
-                                      args.processed_dir, args.history)
+                                      args.processed_dir, args.history,
+                                      reports_dir=args.reports_dir)
         _show({"snapshots": counts, **reports})
     elif args.job == "ingest":
         ingest.incremental_ingest(spark, args.landing, args.history, args.checkpoint)

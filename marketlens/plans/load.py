@@ -29,6 +29,7 @@ from marketlens.operators.loading import (
     unloaded_rows,
 )
 from marketlens.operators.reports import all_reports
+from marketlens.sources.snapshot_files import next_run_path
 from marketlens.sources.history import (
     create_history_table,
     read_history,
@@ -112,17 +113,35 @@ def load_report(incoming: DataFrame, appended: DataFrame, history: DataFrame) ->
     )
 
 
+def write_reports(reports: dict[str, DataFrame], reports_dir: str) -> dict[str, str]:
+    """Run each report into a new ``<reports_dir>/<name>/run=<n>`` folder; returns the folders."""
+    written = {}
+    for name, df in reports.items():
+        target = next_run_path(df.sparkSession, f"{reports_dir.rstrip('/')}/{name}")
+        df.coalesce(1).write.mode("errorifexists").parquet(target)
+        written[name] = target
+    return written
+
+
 def load_all_batches(
     spark: SparkSession,
     history_path: str,
     incoming: DataFrame,
     load_time: _dt.datetime | None = None,
+    reports_dir: str | None = None,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Append every new incoming row, validate per snapshot, then run the reports."""
+    """Append every new incoming row, validate per snapshot, then run the reports.
+
+    With ``reports_dir`` the five reports are computed right after the load
+    and written there; otherwise they are returned for the caller to run.
+    """
     appended, _ = append_history(spark, history_path, incoming, load_time)
     history = read_history(spark, history_path)
     report = load_report(incoming, appended, history)
-    return report, all_reports(history)
+    reports = all_reports(history)
+    if reports_dir:
+        write_reports(reports, reports_dir)
+    return report, reports
 
 
 def latest_batch(rows: DataFrame, what: str = "processed snapshot") -> DataFrame:
@@ -138,9 +157,10 @@ def load_job(
     history_path: str,
     incoming: DataFrame,
     load_time: _dt.datetime | None = None,
+    reports_dir: str | None = None,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load only the newest incoming snapshot, validate it, then run the reports."""
-    return load_all_batches(spark, history_path, latest_batch(incoming), load_time)
+    return load_all_batches(spark, history_path, latest_batch(incoming), load_time, reports_dir)
 
 
 # ---------------------------------------------------------------------------

@@ -133,3 +133,15 @@ def test_times_index_is_only_a_shortcut(spark, scratch):
     assert again == 0
     refresh_times_index(spark, path)
     assert len(stored_times(spark, path).collect()) == 4
+
+
+def test_load_runs_the_reports_into_a_folder(spark, scratch):
+    path = os.path.join(scratch, "history")
+    reports_dir = os.path.join(scratch, "reports")
+    rows = [raw_row(batch_id="b1", src_pos=i, coin_id=f"c{i}") for i in range(3)]
+    report, _ = load.load_all_batches(spark, path, _enriched(spark, rows), LOAD_TIME, reports_dir)
+    assert [(r["rows_added"], r["passed"]) for r in report.collect()] == [(3, True)]
+    for name in ("top_by_market_cap", "best_per_category", "momentum_summary",
+                 "buy_signals_near_high", "volatile_small_caps"):
+        assert os.path.isdir(os.path.join(reports_dir, name, "run=1"))
+    assert spark.read.parquet(os.path.join(reports_dir, "momentum_summary", "run=1")).count() == 1
