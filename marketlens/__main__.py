@@ -66,11 +66,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--responses", required=True)
     p.add_argument("--raw-dir", required=True)
     p.add_argument("--top-n", type=int, default=50)
+    p.add_argument("--preview-dir", help="also write the preview here")
     p = sub.add_parser("transform")
     p.add_argument("--raw", required=True)
     p.add_argument("--processed", required=True)
     p.add_argument("--all", action="store_true")
     p.add_argument("--flat", action="store_true", help="raw folder holds flat CSV files")
+    p.add_argument("--summary-dir", help="also write the snapshot summaries here")
     p.add_argument("--quarantine")
     p = sub.add_parser("load")
     p.add_argument("--processed", required=True)
@@ -91,11 +93,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
     if args.job == "extract":
         rows, preview = extract.extract_job(_responses(spark, args.responses), args.raw_dir,
-                                            args.top_n)
+                                            args.top_n, args.preview_dir)
         _show({"preview": preview})
     elif args.job == "transform":
         run = transform.transform_all_batches if args.all else transform.transform_job
-        _, summary = run(spark, _raw(spark, args.raw, args.flat), args.processed, args.quarantine)
+        _, summary = run(spark, _raw(spark, args.raw, args.flat), args.processed, args.quarantine,
+                         args.summary_dir)
         _show(summary)
     elif args.job == "load":
         run = load.load_job if args.latest_only else load.load_all_batches

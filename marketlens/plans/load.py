@@ -29,7 +29,7 @@ from marketlens.operators.loading import (
     unloaded_rows,
 )
 from marketlens.operators.reports import all_reports
-from marketlens.sources.snapshot_files import next_run_path
+from marketlens.plans.outputs import write_named_results
 from marketlens.sources.history import (
     create_history_table,
     read_history,
@@ -114,13 +114,8 @@ def load_report(incoming: DataFrame, appended: DataFrame, history: DataFrame) ->
 
 
 def write_reports(reports: dict[str, DataFrame], reports_dir: str) -> dict[str, str]:
-    """Run each report into a new ``<reports_dir>/<name>/run=<n>`` folder; returns the folders."""
-    written = {}
-    for name, df in reports.items():
-        target = next_run_path(df.sparkSession, f"{reports_dir.rstrip('/')}/{name}")
-        df.coalesce(1).write.mode("errorifexists").parquet(target)
-        written[name] = target
-    return written
+    """Run each report into a new ``<reports_dir>/<name>/run=<n>`` folder."""
+    return write_named_results(reports, reports_dir)
 
 
 def load_all_batches(
