@@ -1,6 +1,6 @@
 """The same column rules spelled as DuckDB SQL text.
 
-Used to write independent reference queries that the test suite runs in
+Used to write independent cross-check queries that the test suite runs in
 DuckDB over the same Parquet tables and compares with the Spark results.
 Numeric literals use exponent form (``1e2``) so that DuckDB treats them as
 doubles rather than decimals.

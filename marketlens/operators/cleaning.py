@@ -189,7 +189,7 @@ def quarantine_bad_quotes(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the landed ``raw_quotes`` table, used by the test
+# Cross-check SQL (DuckDB) over the landed ``raw_quotes`` table, used by the test
 # suite as an independent statement of the cleaning rules.
 # ---------------------------------------------------------------------------
 

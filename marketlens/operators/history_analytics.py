@@ -364,7 +364,7 @@ def collection_gaps(history: DataFrame, max_gap_seconds: int = 21600) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``coin_history``, written with plain windows.
+# Cross-check SQL (DuckDB) over ``coin_history``, written with plain windows.
 # The approximate queries have none: their tests check the error bounds.
 # ---------------------------------------------------------------------------
 _OBSERVED_SQL = (

@@ -134,7 +134,7 @@ def indicator_only(enriched: DataFrame, name: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the enriched rows of every raw snapshot, and each
+# Cross-check SQL (DuckDB): the enriched rows of every raw snapshot, and each
 # indicator on its own, stated independently of the Spark expressions above.
 # ---------------------------------------------------------------------------
 
@@ -165,7 +165,7 @@ ENRICH_SNAPSHOT_SQL = (
 
 
 def indicator_sql(name: str) -> str:
-    """Reference SQL for one indicator with its row key."""
+    """Cross-check SQL for one indicator with its row key."""
     return f"SELECT batch_id, src_pos, {name} FROM ({ENRICHED_ROWS_SQL})"
 
 

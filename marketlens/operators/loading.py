@@ -102,7 +102,7 @@ def as_history_rows(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``processed_quotes`` and ``coin_history``.
+# Cross-check SQL (DuckDB) over ``processed_quotes`` and ``coin_history``.
 # ---------------------------------------------------------------------------
 INCOMING_ROWS_SQL = """
 (SELECT * REPLACE (strptime(trim(extracted_at), '%Y-%m-%d %H:%M:%S') AS extracted_at,

@@ -156,7 +156,7 @@ def top_n_universe(elements: DataFrame, n: int = 50) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``raw_quotes``.
+# Cross-check SQL (DuckDB) over ``raw_quotes``.
 # ---------------------------------------------------------------------------
 
 _E = f"WITH e AS ({ENRICHED_ROWS_SQL}) "

@@ -240,7 +240,7 @@ def report_job(history: DataFrame) -> dict[str, DataFrame]:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``processed_quotes`` and ``coin_history``: the
+# Cross-check SQL (DuckDB) over ``processed_quotes`` and ``coin_history``: the
 # per-snapshot load figures.
 # ---------------------------------------------------------------------------
 def _load_report_sql(only_latest: bool) -> str:

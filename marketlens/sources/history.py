@@ -177,5 +177,5 @@ def stored_max_id(spark: SparkSession, history_path: str) -> int:
     return int(value) if value is not None else covered
 
 
-# Reference SQL (DuckDB): the stored rows, unchanged.
+# Cross-check SQL (DuckDB): the stored rows, unchanged.
 STORED_HISTORY_SQL = "SELECT * FROM coin_history"

@@ -1,4 +1,4 @@
-"""Row-set comparison between a Spark result and a DuckDB reference result."""
+"""Row-set comparison between a Spark result and a DuckDB cross-check result."""
 
 from __future__ import annotations
 
@@ -55,6 +55,6 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, name: str = "") -> None:
         only_spark = sorted(sa - sb)[:5]
         only_duck = sorted(sb - sa)[:5]
         raise AssertionError(
-            f"{name}: {len(a)} spark rows vs {len(b)} reference rows\n"
-            f"only in spark: {only_spark}\nonly in reference: {only_duck}"
+            f"{name}: {len(a)} spark rows vs {len(b)} cross-check rows\n"
+            f"only in spark: {only_spark}\nonly in cross-check: {only_duck}"
         )

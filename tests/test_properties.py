@@ -18,7 +18,7 @@ _PLAIN = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def brute_force_parse(text):
-    """Reference rule written directly in Python."""
+    """The parsing rule written directly in Python."""
     if text is None:
         return None
     t = text.strip(" ")
