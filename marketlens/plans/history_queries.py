@@ -25,10 +25,12 @@ from marketlens.sources.tables import read_table
 
 
 def history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history table."""
     return read_table(spark, tables_dir, "coin_history")
 
 
 def incoming_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed enriched rows with storage types, whole-row copies once."""
     return typed_enriched(read_table(spark, tables_dir, "processed_quotes"))
 
 
@@ -97,15 +99,18 @@ def scan_history_from_tables(spark, tables_dir):
 
 # --- incremental loading (read-only previews) ------------------------------
 def loaded_timestamps_from_tables(spark, tables_dir):
+    """Distinct extraction times stored in history."""
     return loaded_timestamps(history_from_tables(spark, tables_dir))
 
 
 def unloaded_rows_from_tables(spark, tables_dir):
+    """Landed enriched rows whose extraction time is not stored yet."""
     new = unloaded_rows(incoming_from_tables(spark, tables_dir), history_from_tables(spark, tables_dir))
     return new.select("batch_id", "src_pos", "coin_id", "extracted_at")
 
 
 def assign_row_ids_from_tables(spark, tables_dir):
+    """Ids the next load would give its new rows, after the largest stored id."""
     history = history_from_tables(spark, tables_dir)
     new = unloaded_rows(incoming_from_tables(spark, tables_dir), history)
     ids = assign_dense_ids(new.select("batch_id", "src_pos"),
@@ -114,6 +119,7 @@ def assign_row_ids_from_tables(spark, tables_dir):
 
 
 def stamp_loaded_at_from_tables(spark, tables_dir, load_time=None):
+    """Every landed enriched row stamped with one load time."""
     processed = read_table(spark, tables_dir, "processed_quotes")
     return stamp_loaded_at(processed, load_time or utc_now()).select(
         "batch_id", "src_pos", "loaded_at")
