@@ -11,6 +11,10 @@ changes the answer:
 4. parse the extraction time,
 5. keep the first remaining row of each asset within its snapshot.
 
+``clean_snapshot`` runs step 5 right after step 1 and parses afterwards: the
+parsing steps work row by row and do not change which row is first, so the
+result is the same while the parsing runs only on surviving rows.
+
 Raw input may carry number columns as text (files from an outside extractor)
 or as doubles (snapshots this package extracted).  Text columns get the
 lenient parser; double columns only lose NaN.

@@ -120,3 +120,12 @@ def test_top_k_plans_limit_before_the_shuffle(spark):
     plan = summaries.top_volatility(_enrich(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_file_landed_many_times_counts_once(spark):
+    rows = [raw_row(batch_id="hot", src_pos=i, coin_id=f"c{i % 3}", current_price=str(10 + i))
+            for i in range(6)]
+    once = sorted(tuple(r) for r in _enrich(spark, rows).collect())
+    many = raw_frame(spark, rows * 40).repartition(16)
+    got = sorted(tuple(r) for r in enrich_snapshot(clean_snapshot(many)).collect())
+    assert got == once and len(once) == 3
