@@ -129,3 +129,16 @@ def test_a_file_landed_many_times_counts_once(spark):
     many = raw_frame(spark, rows * 40).repartition(16)
     got = sorted(tuple(r) for r in enrich_snapshot(clean_snapshot(many)).collect())
     assert got == once and len(once) == 3
+
+
+def test_report_bundle_holds_each_report_whole(spark, data_dir):
+    from marketlens.plans import history_queries as hq
+
+    tables = f"{data_dir}/sf0.01"
+    history = hq.history_from_tables(spark, tables)
+    bundle = hq.report_job_from_tables(spark, tables)
+    counts = {r["report"]: r["count"] for r in bundle.groupBy("report").count().collect()}
+    expected = {name: df.count() for name, df in reports.all_reports(history).items()}
+    assert counts == expected and set(counts) == {
+        "top_by_market_cap", "best_per_category", "momentum_summary",
+        "buy_signals_near_high", "volatile_small_caps"}
