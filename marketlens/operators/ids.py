@@ -34,6 +34,11 @@ def assign_dense_ids(
     ``order`` must be a total order over the rows (ties would make positions
     depend on the layout).  Needs the session's checkpoint directory.
     """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError(
+            "dense id assignment checkpoints its rows: set spark.checkpoint.dir to a "
+            "folder every executor can reach"
+        )
     ranked = (
         df.orderBy(*order)
         .withColumn("__mid", F.monotonically_increasing_id())
