@@ -6,8 +6,6 @@ import datetime as dt
 import math
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 TABLES = ["quote_responses", "raw_quotes", "processed_quotes", "coin_history"]
 
@@ -21,40 +19,41 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(v) -> str:
-    if v is None or v is pd.NaT:
+    if v is None:
         return "NULL"
-    if isinstance(v, (bool, np.bool_)):
-        return str(bool(v))
-    if isinstance(v, (int, np.integer)):
-        return "%.12g" % int(v)
-    if isinstance(v, (float, np.floating)):
-        if math.isnan(v):
-            return "NULL"
-        return "%.12g" % float(v)
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, bool):
+        return str(v)
+    if isinstance(v, int):
+        return "%.12g" % v
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else "%.12g" % v
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, (list, tuple)):
         return "[" + ",".join(_cell(x) for x in v) + "]"
     return str(v)
 
 
-def canonical(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notna(pdf), None) if len(pdf) else pdf
-    rows = [tuple(_cell(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows)
+def canonical(rows) -> list[tuple]:
+    return sorted(tuple(_cell(v) for v in r) for r in rows)
 
 
-def assert_same_rows(spark_df, duck_df: pd.DataFrame, name: str = "") -> None:
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(duck_df.columns), (name, list(got.columns), list(duck_df.columns))
-    a, b = canonical(got), canonical(duck_df)
+def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, name: str = "") -> None:
+    """Compare a Spark result with a DuckDB query as multisets of rows.
+
+    Rows are compared as plain Python values, so NULL and NaN stay distinct,
+    and doubles to 12 significant digits (summation order may move the last
+    bits of a sum).
+    """
+    rel = con.sql(sql)
+    columns = list(rel.columns)
+    assert spark_df.columns == columns, (name, spark_df.columns, columns)
+    a, b = canonical(spark_df.collect()), canonical(rel.fetchall())
     if a != b:
         sa, sb = set(a), set(b)
-        only_spark = sorted(sa - sb)[:5]
-        only_duck = sorted(sb - sa)[:5]
         raise AssertionError(
             f"{name}: {len(a)} spark rows vs {len(b)} cross-check rows\n"
-            f"only in spark: {only_spark}\nonly in cross-check: {only_duck}"
+            f"only in spark: {sorted(sa - sb)[:5]}\nonly in cross-check: {sorted(sb - sa)[:5]}"
         )
