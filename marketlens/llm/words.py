@@ -38,7 +38,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
-    data: np.ndarray
+    sums: np.ndarray
 
 
 class _Powers:
@@ -104,7 +104,14 @@ def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, fold: bool
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED if fold else _CODES)[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), sums)
+
+
+def prefixes(words: Words, length: int) -> np.ndarray:
+    """A hash of the first ``length`` bytes of every word, or of a shorter word."""
+    ends = np.minimum(words.starts + length, words.ends)
+    codes = (words.sums[ends] - words.sums[words.starts]) * _POWERS.of(len(words.sums) - 1)[1][words.starts]
+    return mix(codes + np.uint64(length))
 
 
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -118,6 +125,12 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, sorted, and where each text's begin.
 
@@ -127,8 +140,7 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     sets = []
     for first, last in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
         if last - first >= length:
-            found = np.sort(runs[first : last - length + 1])
-            sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
+            sets.append(distinct(runs[first : last - length + 1]))
         else:
             sets.append(windows(words.hashes[first:last], last - first) if last > first else runs[:0])
     bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
