@@ -9,13 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_contamination
+from marketlens.llm.labelled import fold
+from marketlens.llm.language_id import identify_languages
+from marketlens.llm.language_model import score_texts
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.quality import score_quality
 from marketlens.llm.sharding import shard_by_bytes
 from marketlens.llm.store import new_folder
+from marketlens.llm.toxicity import score_toxicity
+from marketlens.llm.vector_links import link_vectors
 from marketlens.llm.web_archives import read_archives, write_archives
 
 
+#: Least quality score of a document that is worth keeping, and least toxicity score of one that is not.
+GOOD, TOXIC = 0.3, 0.5
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -68,3 +78,62 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of the documents."""
+    held_out = fold("doc_id", 4) == 2
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    labelled = docs.where(~held_out & F.col("lang").isNotNull())
+    return identify_languages(docs.drop("lang"), labelled).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        (F.col("language") != "und").alias("clear"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under models of four fifths of the documents."""
+    held_out = fold("doc_id", 5) == 1
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return score_texts(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Add quality scores to documents, learnt from four fifths of the labels."""
+    labels = table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    return score_quality(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Add the probability of toxic content, learnt from four fifths of the labels.
+
+    The chain first judges whether a text is junk, then whether it is toxic.
+    """
+    labels = table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    scored = score_toxicity(docs, labels, ["junk", "toxic"])
+    return scored.withColumn("score", F.col("scores")[1]).drop("scores")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is good enough to keep."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality_scores(spark, docs, tables_dir).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document and whether it is toxic."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity_scores(spark, docs, tables_dir).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return link_vectors(table(spark, tables_dir, "embeddings"))
