@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm import words
-from marketlens.llm.store import stored
+from marketlens.llm.store import bound_batches, stored
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -63,6 +63,7 @@ def find_contamination(
     without a name: they are found but not listed. Repeated rows each get a row.
     """
     added = ["n_words", "n_hit", "item_ids", "contaminated"]
+    bound_batches(docs.sparkSession)
     docs = docs.drop(*added)
     found = []
     for block in _blocks(benchmark, item_column, text_column, window_words, block_words):

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from marketlens.llm.store import bound_batches
 
 UNDETERMINED = "und"
 #: A dictionary is built from at most so many texts of a language, each up to so many characters.
@@ -37,6 +38,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_column: str =
     confidence 0, as is every text when there is nothing to learn from. On a tie the
     language that comes first by name wins.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("closest", "language", "confidence")
     samples = language_samples(labelled, text_column, language_column)
     shared = docs.sparkSession.sparkContext.broadcast(samples)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm import words
 from marketlens.llm.labelled import sample
-from marketlens.llm.store import stored
+from marketlens.llm.store import bound_batches, stored
 
 OWN_CLASSES, SHARED_CLASSES = 160, 96
 CONTEXT, DIMENSIONS = 3, 32
@@ -65,6 +65,7 @@ def score_texts(docs: DataFrame, learnable: Column, id_column: str = "doc_id", t
     to learn from, every token counts as unseen.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    bound_batches(docs.sparkSession)
     docs = docs.drop(*added)
     training = docs.where(learnable)
     counts = stored(_count(training.select(text_column)), "word-counts")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import words
 from marketlens.llm.components import connected_components
-from marketlens.llm.store import stored
+from marketlens.llm.store import bound_batches, stored
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -45,6 +45,7 @@ def near_duplicates(
     without an id joins the group of equal texts and is kept only if none of them has an id.
     Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = stored(
         docs.mapInArrow(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.numbering import numbered
-from marketlens.llm.store import stored
+from marketlens.llm.store import bound_batches, stored
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -48,6 +48,7 @@ def pack_documents(
     32-bit numbers), ``sequence_id`` and ``offset``. Rows without or with repeated ids are
     packed like any other; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = stored(
         docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(_tokenised(path, capacity), _SCHEMA), "pieces"

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm import words
 from marketlens.llm.labelled import sample
+from marketlens.llm.store import bound_batches
 
 DIMENSIONS = 64
 NEIGHBOURS = 2
@@ -53,6 +54,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     kind only, or none, every score is that label's share, or 0.5. A column ``score`` in
     ``docs`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("score")
     learnt = sample(docs, labels.select(id_column, label_column).where(F.col(label_column).isin(0, 1)), id_column, text_column, sample_rows)
     truth = learnt[label_column].to_numpy(float)

@@ -1,4 +1,4 @@
-"""Written intermediate tables, in the folder that a cluster shares."""
+"""Written intermediate tables, in the folder that a cluster shares, and small Arrow batches."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
+#: Batches of texts that Python tasks get. Larger ones cost more time to allocate than they save.
+BATCH_BYTES = 1 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches of about ``BATCH_BYTES``, however long texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def shared_folder(spark: SparkSession) -> str:

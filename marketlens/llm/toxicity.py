@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm import words
 from marketlens.llm.labelled import sample
+from marketlens.llm.store import bound_batches
 
 BUCKETS = 1 << 18
 PREFIX_BYTES = (4, 6)
@@ -42,6 +43,7 @@ def score_toxicity(
     alone; null and empty texts get those of a text without words. Without any labels every
     score is 0.5.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("scores")
     fields = T.StructType([*docs.schema, T.StructField("scores", T.ArrayType(T.DoubleType()))])
     learnt = sample(docs, labels.select(id_column, *categories).dropna(), id_column, text_column, sample_rows)

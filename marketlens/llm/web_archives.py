@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.store import stored
+from marketlens.llm.store import bound_batches, stored
 
 REVISIT_BYTES = 1000
 SPLIT_BYTES = 4 << 20
@@ -38,6 +38,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = REVISIT_BYT
     Each task writes one file under a name of its own, so a repeated task leaves at most a
     file that the returned table of ``path`` and ``length`` does not list. Other columns are ignored.
     """
+    bound_batches(pages.sparkSession)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     digests = rows.where(F.octet_length("payload") >= least_bytes).select("page_id", F.sha1("payload").alias("digest"))
