@@ -4,10 +4,10 @@ Banding looks documents up in many tables, each keyed by several minimum hashes.
 Here two small collections of half keys are computed, and every pair of one half
 from each makes a table key: ``halves`` squared tables for the price of twice
 ``halves`` half keys. Documents that meet in a table are compared on their full
-shingle sets, first with one document of each table entry and then, only in entries
-whose documents are still in different groups, with ever more of them. So a large
-group of copies costs one comparison per document, and no meeting pair of documents
-from different groups stays unchecked.
+shingle sets, at first only with one document of each table entry, which settles large
+groups of copies. The documents of entries that are still in different groups are looked
+up again by their rarest shingles and compared with ever more of those they meet, until
+no such pair from different groups is unchecked.
 """
 
 from __future__ import annotations
@@ -134,7 +134,8 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components over the pairs of meeting documents that are similar enough."""
     pairs = members.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     groups = connected_components(_similar(pairs, sets, percent))
-    first, last = 2, 8
+    members = _rare_entries(sets, _apart(members, groups).select("id").distinct(), percent)
+    first, last = 1, 1
     while True:
         apart = _apart(members, groups)
         if not (largest := apart.agg(F.max("place")).first()[0]) or largest <= first - 1:
@@ -148,7 +149,21 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .distinct()
         )
         groups = connected_components(groups.union(_similar(pairs, sets, percent)))
-        first, last = last + 1, last * 8
+        first, last = last + 1, last * 4 + 1
+
+
+def _rare_entries(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
+    """Entries for documents that are still apart, keyed by their rarest shingles.
+
+    With all shingles in one order, two sets that are similar enough share one among the
+    first of each. So nothing is lost, and documents that only share a common passage, whose
+    shingles come last, no longer meet.
+    """
+    shingles = sets.join(ids, "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    counts = shingles.groupBy("key").count()
+    place = F.row_number().over(Window.partitionBy("id").orderBy("count", "key"))
+    rarest = F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    return stored(shingles.join(counts, "key").withColumn("place", place).where(rarest & (F.col("count") > 1)).select("key", "id"), "rare-entries")
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:

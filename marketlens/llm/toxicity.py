@@ -23,7 +23,7 @@ from marketlens.llm.store import bound_batches
 
 BUCKETS = 1 << 18
 PREFIX_BYTES = (4, 6)
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 5_000
 FOLDS = 3
 
 
