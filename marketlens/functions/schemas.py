@@ -101,5 +101,3 @@ PROCESSED_FILE_DDL = RAW_FILE_DDL + (
     "momentum_signal STRING, ath_distance_pct DOUBLE, coin_category STRING, "
     "price_position STRING"
 )
-
-EMPTY_SCHEMA = StructType([])

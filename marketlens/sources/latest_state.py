@@ -1,51 +1,35 @@
 """A per-asset latest-state table that is replaced by merges.
 
-Parquet has no in-place MERGE, so each merge writes a complete new version
-under ``<path>/version=<n>`` and readers take the greatest version; a reader
-never sees a half-written state, and a failed merge leaves the previous
-version current.  Old versions can be expired by the operator.
+Parquet has no in-place MERGE, so each merge writes the complete new state as a
+run of its own, ``<path>/run=<n>``, and readers take the newest finished run.  A
+merge that breaks off leaves the state before it current.  Old runs can be
+expired by the operator.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators.upsert import STATE_COLUMNS, merge_latest
+from marketlens.sources.snapshot_files import latest_run_path, next_run_path
 
 STATE_DDL = (
     "coin_id STRING, symbol STRING, name STRING, current_price DOUBLE, market_cap DOUBLE, "
     "market_cap_rank BIGINT, momentum_signal STRING, coin_category STRING, "
-    "extracted_at TIMESTAMP_NTZ, batch_id STRING, version BIGINT"
+    "extracted_at TIMESTAMP_NTZ, batch_id STRING"
 )
 
 
-def _current_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        versions = spark.read.schema(STATE_DDL).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    value = versions.agg(F.max("version")).first()[0]
-    return None if value is None else int(value)
-
-
 def read_state(spark: SparkSession, path: str) -> DataFrame:
     """The current state (empty before the first merge)."""
-    version = _current_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], STATE_DDL).drop("version")
-    rows = spark.read.schema(STATE_DDL).parquet(path)
-    return rows.filter(F.col("version") == F.lit(version)).select(*STATE_COLUMNS)
+    current = latest_run_path(spark, path)
+    if current is None:
+        return spark.createDataFrame([], STATE_DDL)
+    return spark.read.schema(STATE_DDL).parquet(current).select(*STATE_COLUMNS)
 
 
 def merge_into_state(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
     """Merge typed incoming rows (or history rows) into the state; returns the new state."""
-    version = _current_version(spark, path)
     merged = merge_latest(read_state(spark, path), incoming)
-    nxt = 1 if version is None else version + 1
-    merged.withColumn("version", F.lit(nxt).cast("bigint")).write.mode("append").partitionBy(
-        "version"
-    ).parquet(path)
+    merged.write.mode("errorifexists").parquet(next_run_path(spark, path))
     return read_state(spark, path)

@@ -152,7 +152,8 @@ def write_raw_snapshots(rows: DataFrame, raw_dir: str) -> None:
     )
 
 
-def _runs(spark: SparkSession, path: str) -> list[int]:
+def _runs(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
+    """Numbers of the runs under ``path``; a run that broke off has no ``_SUCCESS`` file."""
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -162,7 +163,7 @@ def _runs(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(hp):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("run="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 runs.append(int(name[len("run="):]))
     return sorted(runs)
 
@@ -174,8 +175,8 @@ def latest_run_path(spark: SparkSession, path: str) -> str | None:
 
 
 def next_run_path(spark: SparkSession, path: str) -> str:
-    """Folder for a new run under ``path``."""
-    runs = _runs(spark, path)
+    """Folder for a new run under ``path``, after all earlier ones, finished or not."""
+    runs = _runs(spark, path, finished=False)
     return f"{path.rstrip('/')}/run={(runs[-1] + 1) if runs else 1}"
 
 
