@@ -163,7 +163,10 @@ def _rare_entries(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
     counts = shingles.groupBy("key").count()
     place = F.row_number().over(Window.partitionBy("id").orderBy("count", "key"))
     rarest = F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    return stored(shingles.join(counts, "key").withColumn("place", place).where(rarest & (F.col("count") > 1)).select("key", "id"), "rare-entries")
+    entries = stored(shingles.join(counts, "key").withColumn("place", place).where(rarest & (F.col("count") > 1)).select("key", "id"), "rare-entries")
+    # Copies share many shingles; of entries with the same documents one is enough.
+    alike = entries.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("least"))
+    return stored(entries.join(alike.where("size > 1").groupBy("size", "ids", "least").agg(F.min("key").alias("key")), "key").select("key", "id"), "rare-entries")
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
