@@ -140,16 +140,19 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         apart = _apart(members, groups)
         if not (largest := apart.agg(F.max("place")).first()[0]) or largest <= first - 1:
             return groups
-        a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "place", "component"))) for side in "ab")
+        a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "place", "component", "rank", "size"))) for side in "ab")
+        # What two sets can still share from their first common shingle on.
+        most = 1 + F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b"))
+        enough = (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
         pairs = (
             a.where(F.col("place_a").between(first, last))
             .join(b, "key")
-            .where("place_a < place_b AND component_a != component_b")
+            .where(enough & F.expr("place_a < place_b AND component_a != component_b"))
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
             .distinct()
         )
         groups = connected_components(groups.union(_similar(pairs, sets, percent)))
-        first, last = last + 1, last * 4 + 1
+        first, last = last + 1, last * 64 + 1
 
 
 def _rare_entries(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
@@ -161,17 +164,17 @@ def _rare_entries(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
     """
     shingles = sets.join(ids, "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     counts = shingles.groupBy("key").count()
-    place = F.row_number().over(Window.partitionBy("id").orderBy("count", "key"))
-    rarest = F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    entries = stored(shingles.join(counts, "key").withColumn("place", place).where(rarest & (F.col("count") > 1)).select("key", "id"), "rare-entries")
-    # Copies share many shingles; of entries with the same documents one is enough.
-    alike = entries.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("least"))
-    return stored(entries.join(alike.where("size > 1").groupBy("size", "ids", "least").agg(F.min("key").alias("key")), "key").select("key", "id"), "rare-entries")
+    rank = F.row_number().over(Window.partitionBy("id", "size").orderBy("count", "key"))
+    rarest = F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    entries = stored(shingles.join(counts, "key").withColumn("rank", rank).where(rarest & (F.col("count") > 1)).select("key", "id", "rank", "size"), "rare-entries")
+    # Copies share many shingles; of entries with the same documents the first is enough.
+    alike = entries.groupBy("key").agg(F.count("*").alias("number"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("least"))
+    return stored(entries.join(alike.where("number > 1").groupBy("number", "ids", "least").agg(F.min("key").alias("key")), "key"), "rare-entries")
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Table entries whose documents are in different groups, with each document's place in its entry."""
-    now = members.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    now = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = now.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
     return stored(now.join(open_keys, "key").withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id"))), "apart")
 
