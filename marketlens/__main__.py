@@ -50,7 +50,7 @@ def _raw(spark: SparkSession, path: str, flat: bool) -> DataFrame:
 def _processed(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return typed_enriched(spark.read.parquet(path))
-    return typed_enriched(read_processed(spark, path, per_batch=True))
+    return typed_enriched(read_processed(spark, path))
 
 
 def _show(frames: dict[str, DataFrame]) -> None:

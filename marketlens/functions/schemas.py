@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
-    LongType,
-    StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 # Numeric columns that pass through cleaning as doubles (NaN becomes NULL).
@@ -55,14 +54,16 @@ HISTORY_DDL = ", ".join(
     for c in HISTORY_COLUMNS
 )
 
-# One asset element of a market-listing response, as the payload spells it.
+# One asset element of a market-listing response, as the payload spells it.  Texts are read
+# as variants, which keep the JSON type: as strings, numbers would turn into text.  The rank
+# may be spelled ``42.0``.
 PAYLOAD_ELEMENT = StructType([
-    StructField("id", StringType()),
-    StructField("symbol", StringType()),
-    StructField("name", StringType()),
+    StructField("id", VariantType()),
+    StructField("symbol", VariantType()),
+    StructField("name", VariantType()),
     StructField("current_price", DoubleType()),
     StructField("market_cap", DoubleType()),
-    StructField("market_cap_rank", LongType()),
+    StructField("market_cap_rank", DoubleType()),
     StructField("total_volume", DoubleType()),
     StructField("high_24h", DoubleType()),
     StructField("low_24h", DoubleType()),

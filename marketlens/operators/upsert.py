@@ -3,9 +3,8 @@
 The state has one row per ``coin_id``.  A merge keeps, per asset, the row
 with the greatest ``extracted_at`` over the stored state and the incoming
 rows; on a tie an incoming row beats a stored one, then the greater
-``batch_id`` wins, then the lower ``src_pos`` (between stored rows, the
-greater id).  The
-choice is one ``max_by`` aggregation over the union, which combines map-side,
+``batch_id`` wins, then the lower ``src_pos`` (between history rows, the
+greater id).  The choice is one ``max_by`` aggregation over the union, which combines map-side,
 so a hot asset costs no more than any other.  Merging the same input again
 gives the same state.
 """
@@ -26,7 +25,7 @@ def _candidates(rows: DataFrame, incoming: bool) -> DataFrame:
     rows = rows.filter(F.col("coin_id").isNotNull() & F.col("extracted_at").isNotNull())
     if incoming:
         tie = F.struct(F.lit(1).alias("src"), F.col("batch_id").alias("b"),
-                       (-F.col("src_pos")).alias("p"))
+                       (F.col("id") if "id" in rows.columns else -F.col("src_pos")).alias("p"))
     else:
         tie = F.struct(F.lit(0).alias("src"), F.col("batch_id").alias("b"),
                        F.col("id").alias("p"))
@@ -41,7 +40,7 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Latest state per asset after merging ``incoming`` into ``stored``.
 
     ``stored`` is either history rows (with ``id``) or a previous state (whose
-    rows carry ``id`` NULL); ``incoming`` are typed enriched rows.
+    rows carry ``id`` NULL); ``incoming`` are typed enriched rows or history rows.
     """
     if "id" not in stored.columns:
         stored = stored.withColumn("id", F.lit(None).cast("bigint"))

@@ -31,8 +31,12 @@ from marketlens.operators.loading import (
 from marketlens.operators.reports import all_reports
 from marketlens.plans.outputs import write_named_results
 from marketlens.sources.history import (
+    complete_loads,
     create_history_table,
+    drop_load,
     read_history,
+    read_load,
+    record_load,
     refresh_times_index,
     stored_max_id,
     stored_times,
@@ -52,29 +56,38 @@ class IncompleteAppendError(RuntimeError):
 def _append(rows: DataFrame, history_path: str) -> int:
     """Append rows (ids already assigned) and verify that all of them are stored.
 
-    The count comes from an ``Observation`` on the write itself, so the rows
-    are not evaluated twice.  Verification reads back only the id range of
-    this load, so a partly committed append is reported instead of being
-    silently skipped by later loads.
+    The rows are recorded first, so that the next load can complete this one
+    if it breaks off.  Verification reads back only the id range of this load.
     """
+    spark = rows.sparkSession
     obs = Observation("appended")
     observed = rows.observe(
         obs, F.count(F.lit(1)).alias("rows"), F.min("id").alias("lo"), F.max("id").alias("hi")
     )
-    write_history_rows(observed, history_path)
+    record = record_load(observed, history_path)
     figures = obs.get
     added = int(figures["rows"])
     if added:
-        stored = read_history(rows.sparkSession, history_path).filter(
+        write_history_rows(read_load(spark, record), history_path)
+        stored = read_history(spark, history_path).filter(
             F.col("id").between(figures["lo"], figures["hi"])
         ).count()
         if stored != added:
             raise IncompleteAppendError(
-                f"history at {history_path} holds {stored} of {added} rows just appended"
+                f"history at {history_path} holds {stored} of {added} rows just appended; "
+                "the next load adds the rest"
             )
+    drop_load(spark, record)
     return added
 
 
+def open_history(spark: SparkSession, history_path: str) -> int:
+    """Create history if absent and complete earlier loads; returns the largest stored id."""
+    create_history_table(spark, history_path)
+    complete_loads(spark, history_path)
+    return stored_max_id(spark, history_path)
+
+
 def append_history(
     spark: SparkSession,
     history_path: str,
@@ -88,8 +101,7 @@ def append_history(
     and their count.  A replay of the same input appends nothing.
     """
     load_time = load_time or utc_now()
-    create_history_table(spark, history_path)
-    base = stored_max_id(spark, history_path)
+    base = open_history(spark, history_path)
     new = unloaded_rows(incoming, stored_times(spark, history_path))
     rows = as_history_rows(new, base, load_time, order)
     added = _append(rows, history_path)
@@ -205,7 +217,7 @@ def sequential_load(
     progress row is redone harmlessly: its times are stored, so it adds 0.
     ``max_steps`` stops early (for staged runs).  Returns the steps run.
     """
-    create_history_table(spark, history_path)
+    open_history(spark, history_path)
     progress = _read_progress(spark, progress_path)
     done = progress.agg(F.max("last_batch"), F.max("step")).first()
     last_done, last_step = done[0], done[1] or 0

@@ -12,6 +12,7 @@ SQL report reads it through a temporary view named ``coins``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,12 +99,11 @@ def max_stored_id(history: DataFrame) -> int:
 # Loaded-times index.
 # ---------------------------------------------------------------------------
 # Beside the history rows (under a folder Spark's readers skip because its name
-# starts with an underscore) each version holds the distinct stored extraction
-# times and the largest id they cover.  Loads read the newest version plus only
-# the history rows with larger ids, which Parquet statistics on the increasing
-# ids let Spark skip to, instead of every stored time.  The index is derived
-# from append-only history, so it never lists a time that is not stored; a
-# stale or missing index costs speed, never correctness.
+# starts with an underscore) each load adds its own distinct extraction times and
+# the largest id they cover.  Later loads read these times plus only the history
+# rows with larger ids, which Parquet statistics on the increasing ids let Spark
+# skip to, instead of every stored row.  Rows must be added through this package:
+# times of rows added another way, with ids already covered, would be missed.
 TIMES_INDEX = "_loaded_times"
 TIMES_DDL = "extracted_at TIMESTAMP_NTZ, upto_id BIGINT"
 
@@ -133,7 +133,7 @@ def _indexed(spark: SparkSession, history_path: str) -> tuple[DataFrame | None,
     if not versions:
         return None, 0, 0
     index = spark.read.schema(TIMES_DDL).parquet(
-        os.path.join(_index_path(history_path), f"v={versions[-1]}")
+        *[os.path.join(_index_path(history_path), f"v={version}") for version in versions]
     )
     covered = index.agg(F.max("upto_id")).first()[0] or 0
     return index, int(covered), versions[-1]
@@ -150,25 +150,71 @@ def stored_times(spark: SparkSession, history_path: str) -> DataFrame:
 
 
 def refresh_times_index(spark: SparkSession, history_path: str) -> None:
-    """Write a new index version covering every stored row (reads index + newer rows only)."""
-    index, covered, version = _indexed(spark, history_path)
+    """Add the times of rows that the index does not cover yet."""
+    _, covered, version = _indexed(spark, history_path)
     history = read_history(spark, history_path)
     recent = history.filter(F.col("id") > F.lit(covered))
     upto = recent.agg(F.max("id")).first()[0]
     if upto is None:
         return
-    times = recent.select("extracted_at")
-    if index is not None:
-        times = index.select("extracted_at").unionByName(times)
     (
-        times.distinct()
+        recent.select("extracted_at").distinct()
         .withColumn("upto_id", F.lit(int(upto)).cast("bigint"))
-        .coalesce(1)
         .write.mode("errorifexists")
         .parquet(os.path.join(_index_path(history_path), f"v={version + 1}"))
     )
 
 
+# ---------------------------------------------------------------------------
+# Loads under way.
+# ---------------------------------------------------------------------------
+# A load first writes its rows, ids included, to a folder of its own under this
+# one.  If it breaks off while adding them to history, the next load adds those
+# that are missing.
+LOADS = "_loads"
+FINISHED = "_FINISHED"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hp
+
+
+def record_load(rows: DataFrame, history_path: str) -> str:
+    """Write a load's rows before they are added to history; returns their folder."""
+    folder = os.path.join(history_path, LOADS, uuid.uuid4().hex)
+    rows.select(*HISTORY_COLUMNS).write.parquet(folder)
+    return folder
+
+
+def read_load(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(HISTORY_DDL).parquet(folder)
+
+
+def drop_load(spark: SparkSession, folder: str) -> None:
+    """Remove the record of a load that this run made and finished."""
+    fs, hp = _file_system(spark, folder)
+    fs.delete(hp, True)
+
+
+def complete_loads(spark: SparkSession, history_path: str) -> None:
+    """Add the missing rows of earlier loads that broke off; their records stay, marked as finished."""
+    fs, loads = _file_system(spark, os.path.join(history_path, LOADS))
+    if not fs.exists(loads):
+        return
+    for status in fs.listStatus(loads):
+        folder = status.getPath().toString()
+        (_, written), (_, finished) = (_file_system(spark, f"{folder}/{name}") for name in ("_SUCCESS", FINISHED))
+        if not fs.exists(written) or fs.exists(finished):
+            continue
+        rows = read_load(spark, folder)
+        first, last = rows.agg(F.min("id"), F.max("id")).first()
+        if first is not None:
+            stored = read_history(spark, history_path).where(F.col("id").between(first, last)).select("id")
+            write_history_rows(rows.join(stored, "id", "left_anti"), history_path)
+        fs.create(finished).close()
+
+
 def stored_max_id(spark: SparkSession, history_path: str) -> int:
     """Largest stored id, reading only rows newer than the index (0 when empty)."""
     _, covered, _ = _indexed(spark, history_path)

@@ -9,11 +9,11 @@ never sees a half-written output and nothing already written is deleted.
 
 CSV options are set for an exact round trip: quotes inside values are
 doubled, leading and trailing blanks are kept, NULL is written as ``\\N`` so
-that it stays distinct from an empty string (``""``), timestamps use
-``yyyy-MM-dd HH:mm:ss``, and doubles are written with every significant
-digit.  Files landed by an outside extractor are read with an empty field
-meaning NULL.  Reads always pass the declared
-schema, so a date-like ``batch_id`` never turns into a date.
+that it stays distinct from an empty string (``""``), a text that is itself
+``\\N`` gets one more backslash, timestamps use ``yyyy-MM-dd HH:mm:ss``, and
+doubles are written with every significant digit.  Files landed by an outside
+extractor are read with an empty field meaning NULL.  Reads always pass the
+declared schema, so a date-like ``batch_id`` never turns into a date.
 """
 
 from __future__ import annotations
@@ -61,6 +61,19 @@ _READ_OPTIONS = {
 _OWN_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": NULL_MARK}
 
 
+_TEXT_COLUMNS = ["coin_id", "symbol", "name"]
+
+
+def _with_marks(rows: DataFrame) -> DataFrame:
+    """Texts as written: one more backslash before what would read as NULL."""
+    return rows.withColumns({c: F.regexp_replace(c, r"^(\\+N)\z", r"\\$1") for c in _TEXT_COLUMNS})
+
+
+def without_marks(rows: DataFrame) -> DataFrame:
+    """Texts read from a file of this package as they were before writing."""
+    return rows.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)\z", "$1") for c in _TEXT_COLUMNS})
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
@@ -87,7 +100,7 @@ def read_raw_snapshots(spark: SparkSession, raw_dir: str, as_text: bool = False)
         .schema(file_ddl)
         .csv(raw_dir)
     )
-    return rows.select("batch_id", "src_pos", *[c for c in CLEAN_COLUMNS[2:]])
+    return without_marks(rows).select(*CLEAN_COLUMNS)
 
 
 # The flat raw file layout of an outside extractor: one CSV per snapshot, no
@@ -130,9 +143,16 @@ def read_flat_raw_csv(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     )
 
 
+# Spark's columns for listed files, and the folder's snapshot id, kept as text.
+_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, batch_id STRING"
+
+
 def written_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The ``batch_id`` values that already have a raw file set."""
-    return read_raw_snapshots(spark, raw_dir).select("batch_id").distinct()
+    """The ``batch_id`` values that already have a raw file set; lists the files, opens none."""
+    if not _path_exists(spark, raw_dir):
+        return spark.createDataFrame([], "batch_id STRING")
+    files = spark.read.format("binaryFile").schema(_FILE_DDL).option("basePath", raw_dir)
+    return files.load(raw_dir).select("batch_id").distinct()
 
 
 def write_raw_snapshots(rows: DataFrame, raw_dir: str) -> None:
@@ -142,7 +162,7 @@ def write_raw_snapshots(rows: DataFrame, raw_dir: str) -> None:
     # ``rebalance`` groups a snapshot's rows into few files while adaptive
     # execution splits an oversized snapshot across tasks and merges small ones.
     (
-        new.select(*CLEAN_COLUMNS)
+        _with_marks(new.select(*CLEAN_COLUMNS))
         .hint("rebalance", "batch_id")
         .sortWithinPartitions("batch_id", "src_pos")
         .write.mode("append")
@@ -187,7 +207,7 @@ def write_processed(enriched: DataFrame, path: str, per_batch: bool = False) ->
     the run folder written.
     """
     target = next_run_path(enriched.sparkSession, path)
-    rows = enriched.select(*ENRICHED_COLUMNS)
+    rows = _with_marks(enriched.select(*ENRICHED_COLUMNS))
     if per_batch:
         rows = rows.hint("rebalance", "batch_id")
     writer = (
@@ -201,23 +221,23 @@ def write_processed(enriched: DataFrame, path: str, per_batch: bool = False) ->
     return target
 
 
-def read_processed(spark: SparkSession, path: str, per_batch: bool = False) -> DataFrame:
-    """The newest processed output with declared types; raises when there is none."""
+def _has_batch_folders(spark: SparkSession, run: str) -> bool:
+    hp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run, "batch_id=*")
+    found = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hp)
+    return bool(found)
+
+
+def read_processed(spark: SparkSession, path: str) -> DataFrame:
+    """The newest processed output with declared types; raises when there is none.
+
+    Reads both layouts of ``write_processed``: one file set, or one per ``batch_id``.
+    """
     run = latest_run_path(spark, path)
     if run is None:
         raise FileNotFoundError(f"no processed snapshot at {path}")
     ddl = PROCESSED_FILE_DDL
     reader = spark.read.options(**_OWN_READ_OPTIONS)
-    if per_batch:
+    if _has_batch_folders(spark, run):
         ddl = _ddl_without(ddl, "batch_id") + ", batch_id STRING"
         reader = reader.option("basePath", run)
-    return reader.schema(ddl).csv(run).select(*ENRICHED_COLUMNS)
-
-
-def read_latest_processed(spark: SparkSession, path: str) -> DataFrame:
-    """The newest processed snapshot (greatest ``batch_id``); raises when none."""
-    rows = read_processed(spark, path)
-    newest = rows.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        raise FileNotFoundError(f"no processed snapshot at {path}")
-    return rows.filter(F.col("batch_id") == F.lit(newest))
+    return without_marks(reader.schema(ddl).csv(run)).select(*ENRICHED_COLUMNS)
