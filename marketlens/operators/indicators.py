@@ -26,6 +26,11 @@ MID_CAP_MIN = 1e9
 NEAR_HIGH_MIN = 0.75
 NEAR_LOW_MAX = 0.25
 
+# Decimal places of the numeric indicators.
+ENRICHED_PLACES = {
+    "market_dominance_pct": 4, "volatility_score": 2, "volume_to_mcap_ratio": 4, "ath_distance_pct": 2,
+}
+
 
 def snapshot_cap_totals(clean: DataFrame) -> DataFrame:
     """Per ``batch_id``: sum of non-NULL market caps (NULL when none)."""

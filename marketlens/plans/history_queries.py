@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import history_analytics as ha
+from marketlens.operators import market_studies as studies
 from marketlens.operators import reports
 from marketlens.operators.loading import (
     loaded_timestamps,
@@ -89,6 +90,12 @@ volatility_quantiles_by_category_from_tables = _on_history(ha.volatility_quantil
 approx_distinct_assets_per_day_from_tables = _on_history(ha.approx_distinct_assets_per_day)
 duplicate_observations_from_tables = _on_history(ha.duplicate_observations)
 collection_gaps_from_tables = _on_history(ha.collection_gaps)
+leader_rank_changes_from_tables = _on_history(studies.leader_rank_changes)
+asset_drawdown_from_tables = _on_history(studies.asset_drawdown)
+daily_market_index_from_tables = _on_history(studies.daily_market_index)
+asset_market_beta_from_tables = _on_history(studies.asset_market_beta)
+signal_backtest_from_tables = _on_history(studies.signal_backtest)
+indicator_audit_from_tables = _on_history(studies.indicator_audit)
 
 
 def scan_history_from_tables(spark, tables_dir):
