@@ -5,7 +5,8 @@
     python -m marketlens load      --processed P --history H [--latest-only]
     python -m marketlens report    --history H
     python -m marketlens etl       --responses R --raw-dir D --processed-dir P --history H
-    python -m marketlens ingest    --landing L --history H --checkpoint C
+    python -m marketlens ingest    --landing L --history H --checkpoint C [--layout L]
+    python -m marketlens import    --history H [--enriched E] [--raw R]
 
 ``--responses`` is a Parquet table of landed responses or a folder of landed
 JSON files; ``--raw`` is a Parquet table of raw rows, a raw folder written by
@@ -22,7 +23,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.loading import typed_enriched
-from marketlens.plans import etl, extract, load, transform
+from marketlens.plans import daily, etl, extract, load, transform
 from marketlens.sources.history import read_history
 from marketlens.sources.payload import read_landed_responses
 from marketlens.sources.snapshot_files import (
@@ -88,6 +89,12 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("ingest")
     for name in ("--landing", "--history", "--checkpoint"):
         p.add_argument(name, required=True)
+    p.add_argument("--layout", choices=["full", "extracted", "flat"], default="full",
+                   help="what the landed CSV files hold")
+    p = sub.add_parser("import")
+    p.add_argument("--history", required=True)
+    p.add_argument("--enriched", help="folder of flat enriched CSV files")
+    p.add_argument("--raw", help="folder of flat raw CSV files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
@@ -113,7 +120,10 @@ def main(argv: list[str] | None = None) -> None:
                                       reports_dir=args.reports_dir)
         _show({"snapshots": counts, **reports})
     elif args.job == "ingest":
-        ingest.incremental_ingest(spark, args.landing, args.history, args.checkpoint)
+        ingest.incremental_ingest(spark, args.landing, args.history, args.checkpoint,
+                                  layout=args.layout)
+    elif args.job == "import":
+        daily.import_existing_files(spark, args.history, args.enriched, args.raw)
 
 
 if __name__ == "__main__":

@@ -109,6 +109,22 @@ def append_history(
     return rows, added
 
 
+def load_in_turn(
+    spark: SparkSession,
+    history_path: str,
+    enriched: DataFrame,
+    turn: Sequence[str],
+    load_time: _dt.datetime | None = None,
+) -> DataFrame:
+    """Append enriched rows as if snapshots were loaded one at a time, ordered by ``turn``."""
+    base = open_history(spark, history_path)
+    winners = first_claims(unloaded_rows(enriched, stored_times(spark, history_path)), turn)
+    rows = as_history_rows(winners, base, load_time or utc_now(), [*turn, "src_pos"])
+    _append(rows, history_path)
+    refresh_times_index(spark, history_path)
+    return rows
+
+
 def load_report(incoming: DataFrame, appended: DataFrame, history: DataFrame) -> DataFrame:
     """Per incoming snapshot: incoming, appended, stored rows, NULL prices, passed."""
     inc = incoming.groupBy("batch_id").agg(F.count(F.lit(1)).alias("incoming_rows"))

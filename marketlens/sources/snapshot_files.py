@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.numeric import nan_to_null
 from marketlens.functions.schemas import (
     CLEAN_COLUMNS,
     ENRICHED_COLUMNS,
@@ -58,7 +59,7 @@ _READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 # Reading files this package wrote.
-_OWN_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": NULL_MARK}
+OWN_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": NULL_MARK}
 
 
 _TEXT_COLUMNS = ["coin_id", "symbol", "name"]
@@ -80,7 +81,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
 
 
-def _ddl_without(ddl: str, name: str) -> str:
+def ddl_without(ddl: str, name: str) -> str:
     return ", ".join(p for p in ddl.split(", ") if not p.startswith(f"{name} "))
 
 
@@ -93,9 +94,9 @@ def read_raw_snapshots(spark: SparkSession, raw_dir: str, as_text: bool = False)
     ddl = RAW_TEXT_DDL if as_text else RAW_FILE_DDL
     if not _path_exists(spark, raw_dir):
         return spark.createDataFrame([], ddl)
-    file_ddl = _ddl_without(ddl, "batch_id") + ", batch_id STRING"
+    file_ddl = ddl_without(ddl, "batch_id") + ", batch_id STRING"
     rows = (
-        spark.read.options(**_OWN_READ_OPTIONS)
+        spark.read.options(**OWN_READ_OPTIONS)
         .option("basePath", raw_dir)
         .schema(file_ddl)
         .csv(raw_dir)
@@ -103,6 +104,9 @@ def read_raw_snapshots(spark: SparkSession, raw_dir: str, as_text: bool = False)
     return without_marks(rows).select(*CLEAN_COLUMNS)
 
 
+_FLAT_TEXTS = {
+    "coin_id", "symbol", "name", "extracted_at", "momentum_signal", "coin_category", "price_position",
+}
 # The flat raw file layout of an outside extractor: one CSV per snapshot, no
 # snapshot id or row number columns, number columns as text.
 FLAT_RAW_DDL = (
@@ -114,35 +118,43 @@ FLAT_RAW_DDL = (
 )
 
 
-def read_flat_raw_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Raw snapshot files in the flat layout, one snapshot per file.
-
-    ``batch_id`` is the file name without its extension and ``src_pos`` the
-    0-based row order inside the file, so "first row per asset" keeps its
-    meaning.  Files are read whole (quoted values may span lines), which
-    keeps each file's rows in order inside one task; the row number is a
-    window over that one file.  An empty field is NULL, as such extractors
-    write it.
+FLAT_ENRICHED_DDL = ", ".join(
+    f"{c} {'STRING' if c in _FLAT_TEXTS else 'DOUBLE'}" for c in ENRICHED_COLUMNS[2:]
+)
+
+
+def number_file_rows(rows: DataFrame) -> DataFrame:
+    """Add ``batch_id``, the name of the row's ``_file``, and ``src_pos``, its 0-based place there.
+
+    ``rows`` must come straight from whole files, so that rows are still in file order.
     """
-    rows = (
-        spark.read.options(**_READ_OPTIONS)
-        .option("pathGlobFilter", glob)
-        .schema(FLAT_RAW_DDL)
-        .csv(folder)
-        .withColumns({
-            "_file": F.col("_metadata.file_path"),
-            "_order": F.monotonically_increasing_id(),
-        })
-    )
+    ordered = rows.withColumn("_order", F.monotonically_increasing_id())
     in_file = Window.partitionBy("_file").orderBy("_order")
     name = F.regexp_extract(F.col("_file"), r"([^/]+?)(\.[^./]*)?$", 1)
-    return rows.select(
-        name.alias("batch_id"),
+    return ordered.select(
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("batch_id"),
         (F.row_number().over(in_file) - 1).cast("bigint").alias("src_pos"),
-        *[c.split(" ")[0] for c in FLAT_RAW_DDL.split(", ")],
+        *[c for c in rows.columns if c != "_file"],
     )
 
 
+def _read_flat(spark: SparkSession, folder: str, glob: str, ddl: str) -> DataFrame:
+    """One snapshot per file.  Files are read whole, as quoted values may span lines."""
+    files = spark.read.options(**_READ_OPTIONS).option("pathGlobFilter", glob).schema(ddl).csv(folder)
+    return number_file_rows(files.withColumn("_file", F.col("_metadata.file_path")))
+
+
+def read_flat_raw_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Raw snapshot files in the flat layout; ``batch_id`` is the file name without extension."""
+    return _read_flat(spark, folder, glob, FLAT_RAW_DDL)
+
+
+def read_flat_enriched_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Enriched snapshot files in the flat layout: the raw columns, then the seven indicators."""
+    rows = _read_flat(spark, folder, glob, FLAT_ENRICHED_DDL)
+    return rows.withColumns({c: nan_to_null(F.col(c)) for c, kind in rows.dtypes if kind == "double"})
+
+
 # Spark's columns for listed files, and the folder's snapshot id, kept as text.
 _FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, batch_id STRING"
 
@@ -236,8 +248,8 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     if run is None:
         raise FileNotFoundError(f"no processed snapshot at {path}")
     ddl = PROCESSED_FILE_DDL
-    reader = spark.read.options(**_OWN_READ_OPTIONS)
+    reader = spark.read.options(**OWN_READ_OPTIONS)
     if _has_batch_folders(spark, run):
-        ddl = _ddl_without(ddl, "batch_id") + ", batch_id STRING"
+        ddl = ddl_without(ddl, "batch_id") + ", batch_id STRING"
         reader = reader.option("basePath", run)
     return without_marks(reader.schema(ddl).csv(run)).select(*ENRICHED_COLUMNS)
