@@ -15,6 +15,16 @@ def fold(id_column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(id_column).cast("string")), F.lit(folds))
 
 
+def among_first(order: Column, most: int, number: Column) -> Column:
+    """Whether a row's 64-bit hash is so small that about four times ``most`` of ``number`` rows are.
+
+    Rows are left out by this before they are sorted for a sample, so that the sorting
+    task gets no more of them when the table grows.
+    """
+    share = (F.shiftright(order, 32).cast("double") + 2.0**31) / 2.0**32
+    return share * number <= 4 * most
+
+
 def sample(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, most: int, longest: int = LONGEST_BYTES) -> pd.DataFrame:
     """At most ``most`` labelled documents with their whole texts, picked by a hash of the id.
 
@@ -22,7 +32,8 @@ def sample(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
     than ``longest`` bytes, are not picked from.
     """
     order = F.xxhash64(F.col(id_column), F.lit("sample"))
-    chosen = labels.where(F.col(id_column).isNotNull()).orderBy(order, id_column).limit(most)
+    labels = labels.where(F.col(id_column).isNotNull())
+    chosen = labels.where(among_first(order, most, F.lit(labels.count()))).orderBy(order, id_column).limit(most)
     texts = docs.select(id_column, F.col(text_column).alias("_text")).where(F.octet_length("_text") <= longest)
     rows = texts.join(F.broadcast(chosen), id_column).orderBy(id_column).limit(most)
     return rows.toPandas()

@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
+from marketlens.llm.labelled import among_first
 from marketlens.llm.store import bound_batches
 
 UNDETERMINED = "und"
@@ -55,12 +57,18 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_column: str =
 
 
 def language_samples(labelled: DataFrame, text_column: str, language_column: str) -> dict[str, bytes]:
-    """Sample text of each language, from texts picked by a hash."""
+    """Sample text of each language, from different texts picked by a hash."""
     order = F.xxhash64(F.col(text_column), F.lit("sample"))
     excerpt = F.substring(text_column, 1, SAMPLE_CHARACTERS)
+    labelled = labelled.where(F.col(language_column).isNotNull())
+    # One row per language, as many as there are dictionaries.
+    numbers = labelled.groupBy(F.col(language_column).alias("language")).agg(F.count("*").alias("number"))
     rows = (
-        labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+        labelled.where(F.col(text_column).isNotNull())
         .select(F.col(language_column).alias("language"), order.alias("order"), excerpt.alias("text"))
+        .join(F.broadcast(numbers), "language")
+        .where(among_first(F.col("order"), SAMPLE_TEXTS, F.col("number")))
+        .dropDuplicates(["language", "order"])
         .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("order")))
         .where(F.col("place") <= SAMPLE_TEXTS)
         .orderBy("language", "order", "text")
