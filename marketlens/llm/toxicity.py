@@ -75,40 +75,45 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _used_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+    """Pairs of a text and a bucket that it uses, each once, and the number of texts."""
+    pairs, count = [np.empty((2, 0), np.int32)], 0
+    for _, found in _texts(texts):
+        buckets, bounds = features(found)
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        text, buckets = np.divmod(words.distinct(text * BUCKETS + buckets), BUCKETS)
+        pairs.append(np.stack([text + count, buckets]).astype(np.int32))
+        count += len(bounds) - 1
+    return *np.concatenate(pairs, axis=1), count
+
+
 def train_chain(texts: pa.Array, truth: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each category the weights of the buckets, and of the constant and earlier scores."""
-    parts = [features(found) for _, found in _texts(texts)]
-    buckets = np.concatenate([part for part, _ in parts]) if parts else np.empty(0, np.int32)
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts]) if parts else np.empty(0, np.int64)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    # A bucket counts once a text.
-    pairs = words.distinct(text * BUCKETS + buckets)
-    text, buckets = pairs // BUCKETS, pairs % BUCKETS
-    fold = np.random.default_rng(5).integers(0, FOLDS, len(sizes))
-    earlier = np.ones((len(sizes), 1))
+    text, buckets, count = _used_buckets(texts)
+    fold = np.random.default_rng(5).integers(0, FOLDS, count)
+    earlier = np.ones((count, 1))
     chain = []
     for category in range(truth.shape[1]):
         known = truth[:, category]
-        chain.append(_fit(text, buckets, earlier, known, np.ones(len(sizes), bool)))
+        chain.append(_fit(text, buckets, earlier, known, np.ones(count, bool)))
         if category + 1 < truth.shape[1]:
-            unseen = np.zeros(len(sizes))
+            unseen = np.zeros(count)
             for i in range(FOLDS):
                 weights, rest = _fit(text, buckets, earlier, known, fold != i)
-                unseen[fold == i] = _sigmoid(np.bincount(text, weights[buckets], len(sizes)) + earlier @ rest)[fold == i]
+                unseen[fold == i] = _sigmoid(np.bincount(text, weights[buckets], count) + earlier @ rest)[fold == i]
             earlier = np.column_stack([earlier, unseen])
     return chain
 
 
 def _fit(text: np.ndarray, buckets: np.ndarray, earlier: np.ndarray, truth: np.ndarray, rows: np.ndarray, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """Logistic regression on buckets weighted by how differently the two classes use them."""
-    used = rows[text]
-    yes, no = (np.bincount(buckets[used & (truth[text] == kind)], minlength=BUCKETS) for kind in (1, 0))
+    yes, no = (np.bincount(buckets[(rows & (truth == kind))[text]], minlength=BUCKETS) for kind in (1, 0))
     n_yes, n_no = max(1, (rows & (truth == 1)).sum()), max(1, (rows & (truth == 0)).sum())
     ratio = np.log((yes + 0.5) / (n_yes + 1)) - np.log((no + 0.5) / (n_no + 1))
     # Only clear differences say something; the noise of all other words would drown them.
     clear = (yes - (yes + no) * n_yes / (n_yes + n_no)) ** 2 > 25 * ((yes + no) * n_yes * n_no / (n_yes + n_no) ** 2 + 0.2)
     ratio = np.where(clear, ratio, 0)
-    held = used & clear[buckets]
+    held = rows[text] & clear[buckets]
     text, kept = text[held], np.flatnonzero(clear)
     buckets = np.searchsorted(kept, buckets[held])
     weights, rest = np.zeros(len(kept)), np.zeros(earlier.shape[1])
