@@ -164,11 +164,10 @@ def quarantine_bad_quotes(raw: DataFrame) -> DataFrame:
     ``missing_required``: removed by ``drop_incomplete``; ``duplicate_asset``:
     removed by the per-asset dedup; ``unparsable_number``: kept, but a
     non-missing price, cap or volume text turns into NULL.  Rows without a
-    reason are absent.
+    reason are absent.  Copies of a row do not change the first position of an
+    asset, so they are removed only from the rows that have a reason.
     """
-    rows = distinct_rows(
-        raw.select("batch_id", "src_pos", "coin_id", "symbol", *COERCED_COLUMNS)
-    )
+    rows = raw.select("batch_id", "src_pos", "coin_id", "symbol", *COERCED_COLUMNS)
     complete = required_present(rows)
     survivors = (
         rows.filter(complete)
@@ -189,7 +188,7 @@ def quarantine_bad_quotes(raw: DataFrame) -> DataFrame:
         .when(damaged, F.lit("unparsable_number"))
         .alias("reason"),
     )
-    return flagged.filter(F.col("reason").isNotNull())
+    return distinct_rows(flagged.filter(F.col("reason").isNotNull()))
 
 
 # ---------------------------------------------------------------------------

@@ -54,11 +54,15 @@ history_integrity_check_from_tables = _on_history(reports.history_integrity_chec
 
 
 def report_job_from_tables(spark, tables_dir):
-    """The five reports as one long table: report name, row number, row as JSON."""
+    """The five reports as one long table: report name, position, row as JSON.
+
+    Positions grow in the order of a report's rows; they are neither gapless nor start at 0.
+    """
     parts = []
     for name, df in reports.all_reports(history_from_tables(spark, tables_dir)).items():
         parts.append(df.select(
             F.lit(name).alias("report"),
+            F.monotonically_increasing_id().alias("position"),
             F.to_json(F.struct(*df.columns)).alias("row_json"),
         ))
     out = parts[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from marketlens.functions.schemas import HISTORY_DDL
 from marketlens.operators import reports, summaries
@@ -138,6 +139,9 @@ def test_report_bundle_holds_each_report_whole(spark, data_dir):
     history = hq.history_from_tables(spark, tables)
     bundle = hq.report_job_from_tables(spark, tables)
     counts = {r["report"]: r["count"] for r in bundle.groupBy("report").count().collect()}
+    top = [row.row_json for row in bundle.filter("report = 'top_by_market_cap'").orderBy("position").collect()]
+    in_order = reports.top_by_market_cap(history).select(F.to_json(F.struct("*"))).collect()
+    assert top == [row[0] for row in in_order]
     expected = {name: df.count() for name, df in reports.all_reports(history).items()}
     assert counts == expected and set(counts) == {
         "top_by_market_cap", "best_per_category", "momentum_summary",
