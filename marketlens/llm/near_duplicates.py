@@ -166,10 +166,12 @@ def _rare_entries(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
     counts = shingles.groupBy("key").count()
     rank = F.row_number().over(Window.partitionBy("id", "size").orderBy("count", "key"))
     rarest = F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    entries = stored(shingles.join(counts, "key").withColumn("rank", rank).where(rarest & (F.col("count") > 1)).select("key", "id", "rank", "size"), "rare-entries")
-    # Copies share many shingles; of entries with the same documents the first is enough.
-    alike = entries.groupBy("key").agg(F.count("*").alias("number"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("least"))
-    return stored(entries.join(alike.where("number > 1").groupBy("number", "ids", "least").agg(F.min("key").alias("key")), "key"), "rare-entries")
+    entries = stored(shingles.join(counts, "key").withColumn("rank", rank).where(rarest & (F.col("count") > 1)).select("key", "count", "id", "rank", "size"), "rare-entries")
+    # Copies share many shingles; of entries with the same documents the first is enough. It must be
+    # the first in the order of the ranks, which tell how much two sets can still share.
+    alike = entries.groupBy("key", "count").agg(F.count("*").alias("number"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("least"))
+    first = alike.where("number > 1").groupBy("number", "ids", "least").agg(F.min(F.struct("count", "key")).alias("first")).select("first.key")
+    return stored(entries.drop("count").join(first, "key"), "rare-entries")
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:

@@ -62,6 +62,24 @@ def test_near_duplicates(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_copies_inside_a_shared_template(spark):
+    rows, group = [], {}
+    for family in range(12):
+        unique = iter(f"f{family}w{i}" for i in range(10_000))
+        take = lambda number: [next(unique) for _ in range(number)]
+        template = take(89)
+        texts = [template + take(40) for _ in range(58)]
+        start = template + take(3)
+        texts += [start + take(14), start + take(14)]
+        sets = {len(rows) + i: {tuple(text[j : j + 5]) for j in range(len(text) - 4)} for i, text in enumerate(texts)}
+        rows += [(i, " ".join(text)) for i, text in zip(sets, texts)]
+        for b in sets:
+            group[b] = min(a for a in sets if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    assert sum(i != first for i, first in group.items()) == 12
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == group
+
+
 def test_decontamination_in_blocks(spark, docs, none):
     text = docs.where("doc_id = 5").first().text.split()
     items = spark.createDataFrame([(1, " ".join(text[2:19]).upper()), (2, "one"), (3, None), (4, "...")], "item_id long, text string")
