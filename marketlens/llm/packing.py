@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
@@ -28,6 +29,8 @@ SEPARATOR = 0
 CELL_ROWS = 50_000
 #: How the byte-level vocabulary cuts a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the fast encoder could run out of stack on it.
+_LONG_SPACE = re.compile(r"\s{1000}")
 _SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -43,7 +46,8 @@ def pack_documents(
     A document is its text's token ids and one separator id; null counts as empty. Only a
     longer document is cut, into full pieces after a first one that may be shorter.
     ``vocabulary`` is a byte-level rank file and defaults to ``byte_bpe_50k.tiktoken`` in
-    the folder named by TOKENIZER_DIR. Returns a row per piece: ``doc_id, piece, start``
+    the folder named by TOKENIZER_DIR; the tokenizer itself, which defines the ids, lies
+    beside it as ``.json``. Returns a row per piece: ``doc_id, piece, start``
     (tokens of the document before it), ``length, ids_crc32`` (of the ids as little-endian
     32-bit numbers), ``sequence_id`` and ``offset``. Rows without or with repeated ids are
     packed like any other; other columns are ignored.
@@ -100,14 +104,24 @@ def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
 def _tokenised(path: str, capacity: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from tokenizers import Tokenizer
 
+        tokenizer = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+        def encode(text: str) -> list[int]:
+            # Both give the same ids, but the fast encoder knows no added tokens.
+            if any(token in text for token in added) or _LONG_SPACE.search(text):
+                return tokenizer.encode(text, add_special_tokens=False).ids
+            return encoding.encode_ordinary(text)
+
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), SEPARATOR], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), SEPARATOR], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 doc = doc.as_py()
                 rows += [(doc, i, a, b - a, crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -6,11 +6,15 @@ All texts, pages and vectors are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+from array import array
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketlens.llm.decontamination import find_contamination
 from marketlens.llm.language_id import identify_languages
@@ -120,6 +124,14 @@ def test_packing(docs, none):
     assert pack_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("text", ["hello <|endoftext|> world", "a" + " " * 1_000_000 + "b"], ids=["added token", "long white space"])
+def test_packing_takes_the_ids_of_the_tokenizer(spark, text):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = array("I", [*tokenizer.encode(text, add_special_tokens=False).ids, 0])
+    rows = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), capacity=1 << 20).collect()
+    assert [(row.length, row.ids_crc32) for row in rows] == [(len(ids), crc32(ids))]
+
+
 def test_best_fit_fills_sequences():
     assert len({run[2] for run in best_fit({6: 1, 5: 1, 4: 1, 3: 1, 2: 1}, 10).tolist()}) == 2
 
