@@ -60,12 +60,11 @@ def language_samples(labelled: DataFrame, text_column: str, language_column: str
     """Sample text of each language, from different texts picked by a hash."""
     order = F.xxhash64(F.col(text_column), F.lit("sample"))
     excerpt = F.substring(text_column, 1, SAMPLE_CHARACTERS)
-    labelled = labelled.where(F.col(language_column).isNotNull())
-    # One row per language, as many as there are dictionaries.
-    numbers = labelled.groupBy(F.col(language_column).alias("language")).agg(F.count("*").alias("number"))
+    labelled = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+    # One row per language, as many as there are dictionaries. Copies share a hash, so only different texts count.
+    numbers = labelled.groupBy(F.col(language_column).alias("language")).agg(F.approx_count_distinct(order).alias("number"))
     rows = (
-        labelled.where(F.col(text_column).isNotNull())
-        .select(F.col(language_column).alias("language"), order.alias("order"), excerpt.alias("text"))
+        labelled.select(F.col(language_column).alias("language"), order.alias("order"), excerpt.alias("text"))
         .join(F.broadcast(numbers), "language")
         .where(among_first(F.col("order"), SAMPLE_TEXTS, F.col("number")))
         .dropDuplicates(["language", "order"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.decontamination import find_contamination
-from marketlens.llm.language_id import identify_languages
+from marketlens.llm.language_id import identify_languages, language_samples
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import best_fit, pack_documents
@@ -165,6 +165,12 @@ def test_languages(spark, docs, none):
     assert identify_languages(none, known.limit(0)).count() == 0
 
 
+def test_language_samples_beside_many_copies(spark):
+    text = F.when(F.col("id") < 26, F.concat(F.lit("different "), F.char(F.col("id") + 97))).otherwise("copy")
+    found = language_samples(spark.range(100_000).select(text.alias("text"), F.lit("en").alias("lang")), "text", "lang")
+    assert sorted(found["en"].decode().replace("different ", "").split()) == sorted([*"abcdefghijklmnopqrstuvwxyz", "copy"])
+
+
 def test_quality_and_toxicity_on_unseen_rows(spark, none):
     chance = random.Random(2)
     rows = []
