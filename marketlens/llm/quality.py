@@ -1,7 +1,7 @@
 """Quality scores from random-indexing word vectors and a small neural network.
 
 Every word has a sparse random index vector that follows from its hash. A word's own
-vector is the sum of the index vectors of its neighbours in the learning sample, so words
+vector is the sum of the index vectors of its neighbours in all documents, so words
 used alike have similar vectors. A document is the mean of its words' vectors, with the
 share of words said twice in a row; a two-layer network turns that into a score, and one temperature, fitted on rows that the network has
 not seen, makes the scores usable as probabilities.
@@ -20,14 +20,15 @@ from pyspark.sql import types as T
 
 from marketlens.llm import words
 from marketlens.llm.labelled import sample
-from marketlens.llm.store import bound_batches
+from marketlens.llm.store import bound_batches, stored
 
 DIMENSIONS = 64
 NEIGHBOURS = 2
 SAMPLE_ROWS = 8_000
-#: Texts of the sample that word vectors are learnt from.
-VECTOR_ROWS = 1_000
 VOCABULARY = 50_000
+#: Words whose vectors are summed and sent together.
+CHUNK_WORDS = 256
+_COUNTED_AT_ONCE = 4_000_000
 HIDDEN = 32
 
 
@@ -49,7 +50,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """Add ``score``, the probability that a document has label 1, to every document.
 
     ``labels`` has the id and a label of 0 or 1; at most ``sample_rows`` of them are learnt
-    from. Scores depend on the text alone. Null and empty texts get the score of a text
+    from, while word vectors come from all of ``docs``. Equal texts get equal scores. Null and empty texts get the score of a text
     without words. Labels that are null or have no document are ignored; with labels of one
     kind only, or none, every score is that label's share, or 0.5. A column ``score`` in
     ``docs`` is replaced.
@@ -62,7 +63,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     if len(set(truth)) < 2:
         return docs.withColumn("score", F.lit(float(truth.mean()) if len(truth) else 0.5))
     texts = pa.array(learnt["_text"], pa.string())
-    vectors = word_vectors(texts[:VECTOR_ROWS])
+    vectors = word_vectors(docs.select(text_column))
     network = train(np.concatenate([pooled(vectors, found) for _, found in _words(texts)]), truth)
     shared = docs.sparkSession.sparkContext.broadcast((vectors, network))
     return docs.mapInArrow(_scorer(shared, text_column), fields)
@@ -94,27 +95,73 @@ def _index_vectors(hashes: np.ndarray) -> np.ndarray:
     return index
 
 
-def word_vectors(texts: pa.Array) -> Vectors:
-    """Vectors of the most frequent words of the sample, from the words next to them."""
-    seen, counts = np.unique(np.concatenate([found.hashes for _, found in _words(texts)]), return_counts=True)
-    hashes = np.sort(seen[np.argsort(-counts, kind="stable")[:VOCABULARY]])
-    index = np.concatenate([_index_vectors(hashes), np.zeros((1, DIMENSIONS), np.float32)])
-    rows = np.zeros_like(index)
-    for _, found in _words(texts):
-        place = _places(hashes, found.hashes)
-        text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
-        around = np.zeros((len(place), DIMENSIONS), np.float32)
-        for step in range(1, NEIGHBOURS + 1):
-            near = (text[step:] == text[:-step])[:, None]
-            around[step:] += index[place[:-step]] * near
-            around[:-step] += index[place[step:]] * near
-        order = np.argsort(place, kind="stable")
-        own, first = np.unique(place[order], return_index=True)
-        rows[own] += np.add.reduceat(around[order], first) if len(own) else 0
-    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+def word_vectors(texts: DataFrame) -> Vectors:
+    """Vectors of the most frequent words of a text column, from the words next to them."""
+    counts = stored(texts.mapInArrow(_counted, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    frequent = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).select("word").toPandas()["word"]
+    hashes = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
+    shared = texts.sparkSession.sparkContext.broadcast(hashes)
+    sums = texts.mapInArrow(lambda batches: _neighbour_sums(batches, shared.value), "chunk int, sums binary")
+    rows = np.zeros((len(hashes) + 1, DIMENSIONS), np.float32)
+    for chunk, data in sums.repartition("chunk").mapInArrow(_directions, "chunk int, rows binary").collect():
+        rows[chunk * CHUNK_WORDS : (chunk + 1) * CHUNK_WORDS] = np.frombuffer(data, np.float32).reshape(-1, DIMENSIONS)[: len(rows) - chunk * CHUNK_WORDS]
     return Vectors(hashes, rows)
 
 
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        seen, counts = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch([pa.array(seen.view(np.int64)), pa.array(counts)], ["word", "count"])
+
+    parts, held = [], 0
+    for batch in batches:
+        for _, found in _words(batch.column(0)):
+            parts.append(found.hashes)
+            held += len(found.hashes)
+            if held >= _COUNTED_AT_ONCE:
+                yield summed(parts)
+                parts, held = [], 0
+    if parts:
+        yield summed(parts)
+
+
+def _neighbour_sums(batches: Iterable[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums of the neighbours' index vectors over the texts of a task, in chunks of words."""
+    index = np.concatenate([_index_vectors(hashes), np.zeros((1, DIMENSIONS), np.float32)]).astype(np.int8)
+    chunks = len(hashes) // CHUNK_WORDS + 1
+    sums = np.zeros((chunks * CHUNK_WORDS, DIMENSIONS), np.int64)
+    for batch in batches:
+        for _, found in _words(batch.column(0)):
+            place = _places(hashes, found.hashes)
+            text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
+            own = index[place]
+            around = np.zeros_like(own)
+            for step in range(1, NEIGHBOURS + 1):
+                near = (text[step:] == text[:-step])[:, None]
+                around[step:] += own[:-step] * near
+                around[:-step] += own[step:] * near
+            order = np.argsort(place, kind="stable")
+            known, first = np.unique(place[order], return_index=True)
+            if len(known):
+                sums[known] += np.add.reduceat(around[order], first, dtype=np.int32)
+    for chunk, part in enumerate(sums.reshape(chunks, -1)):
+        if part.any():
+            yield pa.record_batch([pa.array([chunk], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["chunk", "sums"])
+
+
+def _directions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total of each chunk's sums, every word's vector scaled to length 1."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            part = np.frombuffer(data.as_buffer(), np.int64)
+            totals[chunk] = totals[chunk] + part if chunk in totals else part.copy()
+    for chunk, total in totals.items():
+        rows = total.reshape(-1, DIMENSIONS).astype(np.float32)
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+        yield pa.record_batch([pa.array([chunk], pa.int32()), pa.array([rows.tobytes()], pa.binary())], ["chunk", "rows"])
+
+
 def _places(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     at = np.searchsorted(hashes, wanted)
     known = np.append(hashes, hashes[-1:])[at] == wanted if len(hashes) else np.zeros(len(at), bool)

@@ -21,7 +21,7 @@ from marketlens.llm.language_id import identify_languages, language_samples
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import best_fit, pack_documents
-from marketlens.llm.quality import score_quality
+from marketlens.llm.quality import score_quality, word_vectors
 from marketlens.llm.sharding import shard_by_bytes
 from marketlens.llm.toxicity import score_toxicity
 from marketlens.llm.vector_links import link_vectors
@@ -190,6 +190,21 @@ def test_quality_and_toxicity_on_unseen_rows(spark, none):
     assert score_toxicity(texts, labels.limit(0), ["toxic"]).count() == 600
 
 
+def test_word_vectors_know_the_words_of_all_texts(spark):
+    late = F.when(F.col("id") < 1_500, "early words stand here").otherwise("later terms stand here")
+    vectors = word_vectors(spark.range(3_000).select(late.alias("text")))
+    assert len(vectors.hashes) == 6
+    assert (abs((vectors.rows[:-1] ** 2).sum(1) - 1) < 1e-5).all() and not vectors.rows[-1].any()
+
+
+def test_quality_finds_words_of_late_ids(spark):
+    # Each half of the ids has words of its own.
+    rows = [(i, " ".join(f"{'early' if i < 1_500 else 'late'}{'good' if i % 2 else 'bad'}{(i * 7 + j * j) % 20}" for j in range(12)), i % 2) for i in range(3_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = {row.doc_id: row.score for row in score_quality(frame.drop("quality"), frame.where("doc_id % 5 != 0").drop("text")).collect()}
+    assert sum((scores[i] > 0.5) == bool(i % 2) for i in range(1_500, 3_000, 5)) > 290
+
+
 def test_language_model_prefers_familiar_order(spark, none):
     rows = [(i, "a b c d e f g h " * 20) for i in range(40)] + [(50, "h f d b g e c a " * 4), (51, "a b c d e f g h " * 4), (52, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
