@@ -3,7 +3,8 @@
 A word belongs to one of a few hundred classes: the most frequent words have a class each,
 the others share one with words of the same first letters. The network predicts a word's
 class from the vectors of the three words before it, which is one linear map per place and
-one product with all class vectors; it is trained by noise-contrastive estimation and
+one product with all class vectors; it is trained by noise-contrastive estimation, first
+on a sample and then by every task on all its training texts, whose weights are averaged, and
 scored with the full, normalised sum over classes. Within a class a word has its smoothed
 share of the corpus counts, so the probabilities of all words, and of one unseen word per
 class, add up to 1.
@@ -61,8 +62,9 @@ def score_texts(docs: DataFrame, learnable: Column, id_column: str = "doc_id", t
     Adds ``n_tokens``, ``n_known`` (tokens that occur in the learnable rows), ``train_tokens``,
     ``base_score`` (every token by its smoothed frequency alone) and ``score`` (the neural
     model); columns of these names and the text column are left out. Null texts are empty.
-    The network learns from at most ``sample_rows`` texts, the counts from all. With nothing
-    to learn from, every token counts as unseen.
+    Network and counts learn from all of these rows; the network starts with at most
+    ``sample_rows`` of them, and varies a little with how Spark splits the rows into tasks.
+    With nothing to learn from, every token counts as unseen.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     bound_batches(docs.sparkSession)
@@ -72,7 +74,7 @@ def score_texts(docs: DataFrame, learnable: Column, id_column: str = "doc_id", t
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     known = _frequent(counts, tokens, distinct)
     texts = sample(docs, training.select(id_column), id_column, text_column, sample_rows)["_text"]
-    network = train(known, pa.array(texts, pa.string()))
+    network = train_on_all(training.select(text_column), known, train(known, pa.array(texts, pa.string())))
     scored = stored(_scored(docs, text_column, known, network).withColumn("_row", F.monotonically_increasing_id()), "scores")
     rare = (
         scored.select("_row", F.explode("_rare").alias("word"))
@@ -164,47 +166,83 @@ def _contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return before
 
 
-def train(known: Counts, texts: pa.Array, epochs: int = 2, batch: int = 512, noise: int = 64) -> Network:
-    """Tell the words of the sample from random ones, each batch sharing its random words."""
+def train(known: Counts, texts: pa.Array, epochs: int = 2) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Weights after learning from the sample, and the sums of squared slopes that set their pace."""
     random = np.random.default_rng(11)
     size = OWN_CLASSES + SHARED_CLASSES
-    parts = []
-    for _, tokens, shared, bounds in _texts(texts):
-        classes = _known(known, tokens, shared)[2]
-        parts.append((classes, _contexts(classes, bounds)))
-    target = np.concatenate([classes for classes, _ in parts]) if parts else np.empty(0, int)
-    before = np.concatenate([context for _, context in parts]) if parts else np.empty((0, CONTEXT), int)
-    share = (np.bincount(target, minlength=size) + 1.0) / (len(target) + size)
     weights = [
         random.normal(0, 0.1, (size + 1, DIMENSIONS)),
         np.stack([np.eye(DIMENSIONS) / (i + 1) for i in range(CONTEXT)]),
         random.normal(0, 0.1, (size, DIMENSIONS)),
-        np.log(share),
+        np.log(known.class_totals / known.class_totals.sum()),
     ]
     squares = [np.full_like(w, 1e-2) for w in weights]
     for _ in range(epochs):
-        order = random.permutation(len(target))
-        for rows in np.array_split(order, max(1, len(order) // batch)) if len(order) else []:
-            inputs, maps, outputs, biases = weights
-            true, false = target[rows], random.choice(size, noise, p=share)
-            context = inputs[before[rows]]
-            guess = np.einsum("bcd,cde->be", context, maps, optimize=True)
-            # The log odds of a real word against `noise` random ones.
-            real = (guess * outputs[true]).sum(1) + biases[true] - np.log(noise * share[true])
-            fake = guess @ outputs[false].T + biases[false] - np.log(noise * share[false])
-            real, fake = 1 / (1 + np.exp(-real)) - 1, 1 / (1 + np.exp(-fake))
-            back = real[:, None] * outputs[true] + fake @ outputs[false]
-            slopes = [np.zeros_like(w) for w in weights]
-            np.add.at(slopes[0], before[rows], np.einsum("be,cde->bcd", back, maps, optimize=True))
-            slopes[1] = np.einsum("bcd,be->cde", context, back, optimize=True)
-            np.add.at(slopes[2], true, real[:, None] * guess)
-            np.add.at(slopes[2], false, fake.T @ guess)
-            slopes[3] = np.bincount(true, real, size) + np.bincount(false, fake.sum(0), size)
-            for w, slope, square in zip(weights, slopes, squares):
-                slope /= len(rows)
-                square += slope**2
-                w -= 0.1 * slope / np.sqrt(square)
-    return Network(*(w.astype(np.float32) for w in weights))
+        for _, tokens, shared, bounds in _texts(texts):
+            _learn(known, weights, squares, _known(known, tokens, shared)[2], bounds, random)
+    return weights, squares
+
+
+def train_on_all(texts: DataFrame, known: Counts, start: tuple[list[np.ndarray], list[np.ndarray]]) -> Network:
+    """Go on learning in every task from all its texts, and average the weights by numbers of tokens."""
+    shared_start = texts.sparkSession.sparkContext.broadcast((known, start))
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, start = shared_start.value
+        weights, squares = ([w.copy() for w in part] for part in start)
+        random, seen = np.random.default_rng(12), 0
+        for batch in batches:
+            for _, tokens, shared, bounds in _texts(batch.column(0)):
+                _learn(known, weights, squares, _known(known, tokens, shared)[2], bounds, random)
+                seen += len(tokens)
+        if seen:
+            flat = np.concatenate([w.reshape(-1) for w in weights])
+            yield pa.record_batch([pa.array([seen]), words.lists(flat, np.array([0, len(flat)]))], ["tokens", "weights"])
+
+    learnt = texts.mapInArrow(learn, "tokens long, weights array<double>").select("tokens", F.posexplode("weights").alias("place", "weight"))
+    mean = learnt.groupBy("place").agg((F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")).alias("weight")).toPandas()
+    flat = np.concatenate([w.reshape(-1) for w in start[0]])
+    flat[mean["place"].to_numpy(int)] = mean["weight"].to_numpy(float)
+    parts = np.split(flat, np.cumsum([w.size for w in start[0]])[:-1])
+    return Network(*(part.reshape(w.shape).astype(np.float32) for part, w in zip(parts, start[0])))
+
+
+def _learn(known: Counts, weights: list[np.ndarray], squares: list[np.ndarray], target: np.ndarray, bounds: np.ndarray, random: np.random.Generator, batch: int = 512, noise: int = 64) -> None:
+    """Tell the words of some texts from random ones, each batch sharing its random words."""
+    size = OWN_CLASSES + SHARED_CLASSES
+    share = known.class_totals / known.class_totals.sum()
+    odds = np.log(noise * share)
+    before = _contexts(target, bounds)
+    order = random.permutation(len(target))
+    steps = np.array_split(order, max(1, len(order) // batch))
+    drawn = random.choice(size, (len(steps), noise), p=share)
+    across = np.arange(DIMENSIONS)
+
+    def summed(rows: np.ndarray, classes: np.ndarray, number: int) -> np.ndarray:
+        places = (classes[:, None] * DIMENSIONS + across).reshape(-1)
+        return np.bincount(places, rows.reshape(-1), number * DIMENSIONS).reshape(number, DIMENSIONS)
+
+    for rows, false in zip(steps, drawn):
+        inputs, maps, outputs, biases = weights
+        true, context = target[rows], before[rows]
+        tables = inputs @ maps
+        guess = sum(tables[i][context[:, i]] for i in range(CONTEXT))
+        # The log odds of a real word against `noise` random ones.
+        real = (guess * outputs[true]).sum(1) + biases[true] - odds[true]
+        fake = guess @ outputs[false].T + biases[false] - odds[false]
+        real, fake = 1 / (1 + np.exp(-real)) - 1, 1 / (1 + np.exp(-fake))
+        back = real[:, None] * outputs[true] + fake @ outputs[false]
+        by_class = np.stack([summed(back, context[:, i], size + 1) for i in range(CONTEXT)])
+        slopes = [
+            (by_class @ maps.transpose(0, 2, 1)).sum(0),
+            inputs.T @ by_class,
+            summed(real[:, None] * guess, true, size) + summed(fake.T @ guess, false, size),
+            np.bincount(true, real, size) + np.bincount(false, fake.sum(0), size),
+        ]
+        for w, slope, square in zip(weights, slopes, squares):
+            slope /= len(rows)
+            square += slope**2
+            w -= 0.1 * slope / np.sqrt(square)
 
 
 def class_scores(network: Network, classes: np.ndarray, before: np.ndarray, step: int = 2048) -> np.ndarray:

@@ -213,3 +213,10 @@ def test_language_model_prefers_familiar_order(spark, none):
     assert found[51].score > found[50].score
     assert (found[52].n_tokens, found[52].n_known, found[51].train_tokens) == (1, 1, 40 * 161)
     assert score_texts(none, F.lit(True)).count() == 0
+
+
+def test_language_model_learns_from_texts_outside_the_sample(spark):
+    rows = [(i, "a b c d e f g h " * 1_500) for i in range(40)] + [(50, "h f d b g e c a " * 4), (51, "a b c d e f g h " * 4)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row.score for row in score_texts(frame, F.col("doc_id") < 50).collect()}
+    assert found[51] > found[50] + 10
