@@ -20,6 +20,7 @@ from marketlens.llm.store import new_folder
 from marketlens.llm.toxicity import score_toxicity
 from marketlens.llm.vector_links import link_vectors
 from marketlens.llm.web_archives import read_archives, write_archives
+from marketlens.llm.whitening import whiten
 
 
 #: Least quality score of a document that is worth keeping, and least toxicity score of one that is not.
@@ -137,3 +138,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return link_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 main components of all different ones, one row per component."""
+    rows = whiten(table(spark, tables_dir, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
