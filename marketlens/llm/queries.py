@@ -5,15 +5,17 @@ Each function takes a session and the folder of Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.collocations import find_collocations
 from marketlens.llm.decontamination import find_contamination
 from marketlens.llm.labelled import fold
 from marketlens.llm.language_id import identify_languages
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.personal_data import CERTAIN, find_personal_data
 from marketlens.llm.quality import score_quality
 from marketlens.llm.sharding import shard_by_bytes
 from marketlens.llm.store import new_folder
@@ -147,3 +149,24 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
     )
+
+
+def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    found = find_personal_data(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    certain = F.filter("spans", lambda span: span["kind"].isin(*CERTAIN))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda span, name=name: span["kind"] == name)).cast("long").alias(f"n_{name}") for name in CERTAIN),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return find_collocations(table(spark, tables_dir, "documents"))
