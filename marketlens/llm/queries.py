@@ -158,11 +158,13 @@ def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFr
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
-    certain = F.filter("spans", lambda span: span["kind"].isin(*CERTAIN))
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda span, name=name: span["kind"] == name)).cast("long").alias(f"n_{name}") for name in CERTAIN),
-        F.sha2(listed(certain), 256).alias("base_sha256"),
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in CERTAIN),
+        F.sha2(listed(of_kinds(*CERTAIN)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
