@@ -28,6 +28,8 @@ RANKED, TILE = 4096, 512
 _PAIRS, _DENSE = 2_000_000, 50_000
 #: Greatest size of a filter of frequent symbols.
 _FILTER_BITS = 27
+#: Parts of a group that are ranked on their own before the whole group is.
+_PARTS = 64
 UNKNOWN = "und"
 
 #: Words are what space and tab part; punctuation and line ends between them end a piece.
@@ -90,8 +92,9 @@ def _level(phrases: DataFrame, number: int) -> Level:
 def _longer(docs: DataFrame, phrases: DataFrame, levels: list[Level], least: int) -> DataFrame:
     """Frequent phrases of one more word than ``phrases``, all of which ``levels`` know."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
-    pairs = docs.mapInArrow(lambda batches: _counted_pairs(batches, shared.value), "symbol long, left long, right long, count long")
-    pairs = pairs.groupBy("symbol", "left", "right").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    pairs = docs.mapInArrow(lambda batches: _counted_pairs(batches, shared.value), "left long, right long, count long")
+    pairs = pairs.groupBy("left", "right").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    pairs = pairs.mapInArrow(_paired, "left long, right long, count long, symbol long")
     first = phrases.select(F.col("symbol").alias("left"), "group", "phrase", "heads")
     second = phrases.select(F.col("symbol").alias("right"), "last", "tails")
     return pairs.join(first, "left").join(second, "right").select(
@@ -120,7 +123,11 @@ def _best(found: list[DataFrame], totals: DataFrame, most: int) -> DataFrame:
         'k', k, 'l', heads[k - 1], 'r', tails[size(heads) - k - 1])))"""
     scored = phrases.join(totals, "group").withColumn("cut", F.expr(cut))
     scored = scored.select("group", "phrase", F.col("count").alias("a"), "cut.l", "cut.r", "n", "cut.score")
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of each part come first, so that the task of a group gets no more rows when the table grows.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(_PARTS))
+    scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy("group", part).orderBy(*order))).where(F.col("rank") <= most)
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(*order))
     return scored.withColumn("rank", rank).where(F.col("rank") <= most).select("group", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -164,6 +171,13 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return words.mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
 
 
+def _paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the symbol of each pair, which need not be sent while pairs are counted."""
+    for batch in batches:
+        left, right = (batch.column(side).to_numpy().view(np.uint64) for side in ("left", "right"))
+        yield batch.append_column("symbol", pa.array(_pair(left, right).view(np.int64)))
+
+
 def _neighbours(symbols: np.ndarray, found: words.Words, real: np.ndarray, levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of neighbouring symbols of the last level."""
     places = np.flatnonzero(real)
@@ -194,8 +208,7 @@ def _counted_pairs(batches: Iterable[pa.RecordBatch], levels: list[Level]) -> It
     def summed() -> pa.RecordBatch:
         left, right = (np.concatenate(side) for side in zip(*held))
         left, right, counts = count_pairs(left, right, ranked, rank)
-        columns = [_pair(left, right).view(np.int64), left.view(np.int64), right.view(np.int64), counts]
-        return pa.record_batch([pa.array(column) for column in columns], ["symbol", "left", "right", "count"])
+        return pa.record_batch([pa.array(column) for column in (left.view(np.int64), right.view(np.int64), counts)], ["left", "right", "count"])
 
     held, number = [], 0
     for symbols, found, _, real, _ in _symbols(batches):
