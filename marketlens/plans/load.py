@@ -39,6 +39,7 @@ from marketlens.sources.history import (
     record_load,
     refresh_times_index,
     stored_max_id,
+    stored_snapshots,
     stored_times,
     write_history_rows,
 )
@@ -125,13 +126,15 @@ def load_in_turn(
     return rows
 
 
-def load_report(incoming: DataFrame, appended: DataFrame, history: DataFrame) -> DataFrame:
-    """Per incoming snapshot: incoming, appended, stored rows, NULL prices, passed."""
+def load_report(incoming: DataFrame, appended: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per incoming snapshot: incoming, appended, stored rows, NULL prices, passed.
+
+    ``snapshots`` has the stored figures (``stored_snapshots``), so that no history is scanned.
+    """
     inc = incoming.groupBy("batch_id").agg(F.count(F.lit(1)).alias("incoming_rows"))
     add = appended.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
-    stored = history.join(inc.select("batch_id"), "batch_id", "left_semi").groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("stored_rows"),
-        F.count_if(F.col("current_price").isNull()).alias("null_prices"),
+    stored = snapshots.join(inc.select("batch_id"), "batch_id", "left_semi").groupBy("batch_id").agg(
+        F.sum("stored_rows").alias("stored_rows"), F.sum("null_prices").alias("null_prices")
     )
     out = inc.join(add, "batch_id", "left").join(stored, "batch_id", "left")
     out = out.fillna(0, ["rows_added", "stored_rows", "null_prices"])
@@ -160,7 +163,7 @@ def load_all_batches(
     """
     appended, _ = append_history(spark, history_path, incoming, load_time)
     history = read_history(spark, history_path)
-    report = load_report(incoming, appended, history)
+    report = load_report(incoming, appended, stored_snapshots(spark, history_path))
     reports = all_reports(history)
     if reports_dir:
         write_reports(reports, reports_dir)
@@ -189,7 +192,7 @@ def load_job(
 # ---------------------------------------------------------------------------
 # Ordered, resumable loading.
 # ---------------------------------------------------------------------------
-PROGRESS_DDL = "step BIGINT, last_batch STRING, rows_added BIGINT, finished_at TIMESTAMP_NTZ"
+PROGRESS_DDL = "step BIGINT, batch_id STRING, rows_added BIGINT, finished_at TIMESTAMP_NTZ"
 
 
 def _read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
@@ -228,14 +231,14 @@ def sequential_load(
 
     Within a step the first snapshot holding a time wins (``first_claims``);
     across steps, later steps see earlier appends through history itself.
-    Each finished step appends a progress row; a restart skips every batch up
-    to the last recorded one.  A step cut off between its append and its
+    Each finished step appends a progress row for every batch in it; a restart skips every
+    batch up to the last recorded one.  A step cut off between its append and its
     progress row is redone harmlessly: its times are stored, so it adds 0.
     ``max_steps`` stops early (for staged runs).  Returns the steps run.
     """
     open_history(spark, history_path)
     progress = _read_progress(spark, progress_path)
-    done = progress.agg(F.max("last_batch"), F.max("step")).first()
+    done = progress.agg(F.max("batch_id"), F.max("step")).first()
     last_done, last_step = done[0], done[1] or 0
     todo = incoming if last_done is None else incoming.filter(F.col("batch_id") > F.lit(last_done))
     ends = step_boundaries(todo, batches_per_step)
@@ -251,11 +254,13 @@ def sequential_load(
         winners = first_claims(unloaded_rows(chunk, stored_times(spark, history_path)),
                                ["batch_id"])
         stamp = load_time or utc_now()
-        added = _append(as_history_rows(winners, base, stamp), history_path)
+        rows = as_history_rows(winners, base, stamp)
+        _append(rows, history_path)
         refresh_times_index(spark, history_path)
         last_step += 1
-        spark.createDataFrame(
-            [(last_step, end, added, stamp)], PROGRESS_DDL
+        done_batches = chunk.select("batch_id", F.lit(0).alias("one")).unionByName(rows.select("batch_id", F.lit(1).alias("one")))
+        done_batches.groupBy("batch_id").agg(F.sum("one").cast("bigint").alias("rows_added")).select(
+            F.lit(last_step).cast("bigint").alias("step"), "batch_id", "rows_added", F.lit(stamp).cast("timestamp_ntz").alias("finished_at")
         ).coalesce(1).write.mode("append").parquet(progress_path)
         lower = end
         ran += 1

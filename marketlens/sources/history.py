@@ -1,9 +1,14 @@
 """The append-only history table.
 
 History is a Parquet table partitioned by ``extract_date`` at a path the
-caller chooses (a shared file system or object store on a cluster).  It is
-written only by appends, so readers see a consistent set of committed files,
-and queries that filter on the extraction day prune partitions.
+caller chooses (a shared file system or object store on a cluster).  Loads only
+append, so readers see a consistent set of committed files, and queries that
+filter on the extraction day prune partitions.  Maintenance writes a whole new
+version of the table beside the old one; readers take the newest finished
+version, and queries already running keep the files they started with.
+
+One job at a time may write to a history: a load completes whatever load it
+finds unfinished, so two at once would store rows twice.
 
 The table is path-based on purpose: no metastore service is needed, and a
 SQL report reads it through a temporary view named ``coins``.
@@ -39,13 +44,48 @@ def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HISTORY_DDL)
 
 
+VERSIONS = "_versions"
+
+
+def _numbered_folders(spark: SparkSession, folder: str, finished: bool = True) -> list[int]:
+    """Numbers n of the folders ``v=<n>``, by default only of those whose write finished."""
+    fs, hp = _file_system(spark, folder)
+    if not fs.exists(hp):
+        return []
+    found = []
+    for status in fs.listStatus(hp):
+        name = status.getPath().getName()
+        if name.startswith("v=") and (not finished or _has_files(spark, f"{status.getPath()}/_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def data_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current rows: the newest finished version, or ``path`` itself."""
+    versions = _numbered_folders(spark, os.path.join(path, VERSIONS))
+    return os.path.join(path, VERSIONS, f"v={versions[-1]}") if versions else path
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history rows with the declared schema (partition column typed DATE)."""
-    return spark.read.schema(HISTORY_DDL).option("basePath", path).parquet(path).select(
+    folder = data_folder(spark, path)
+    return spark.read.schema(HISTORY_DDL).option("basePath", folder).parquet(folder).select(
         *HISTORY_COLUMNS
     )
 
 
+def replace_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Make ``rows`` the whole history.
+
+    They are written as a new version, which counts once it is complete; a run that breaks off
+    leaves the old version in place.  Old versions are kept until the owner of the table
+    removes them.
+    """
+    versions = _numbered_folders(spark, os.path.join(path, VERSIONS), finished=False)
+    _write_rows(rows, os.path.join(path, VERSIONS, f"v={versions[-1] + 1 if versions else 1}"), "errorifexists")
+    refresh_times_index(spark, path)
+
+
 def create_history_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> DataFrame:
     """Create the history table at ``path`` when it is absent; never touch stored rows.
 
@@ -62,6 +102,11 @@ def create_history_table(spark: SparkSession, path: str, seed: DataFrame | None
 
 
 def write_history_rows(rows: DataFrame, path: str, mode: str = "append") -> None:
+    """Add rows to the current version of the history at ``path``."""
+    _write_rows(rows, data_folder(rows.sparkSession, path), mode)
+
+
+def _write_rows(rows: DataFrame, folder: str, mode: str) -> None:
     """Write rows in history column order, partitioned by extraction day.
 
     The ``rebalance`` hint lets adaptive execution split a heavy day across
@@ -72,7 +117,7 @@ def write_history_rows(rows: DataFrame, path: str, mode: str = "append") -> None
         .hint("rebalance", "extract_date")
         .write.mode(mode)
         .partitionBy("extract_date")
-        .parquet(path)
+        .parquet(folder)
     )
 
 
@@ -96,72 +141,58 @@ def max_stored_id(history: DataFrame) -> int:
 
 
 # ---------------------------------------------------------------------------
-# Loaded-times index.
+# Index of stored snapshots.
 # ---------------------------------------------------------------------------
 # Beside the history rows (under a folder Spark's readers skip because its name
-# starts with an underscore) each load adds its own distinct extraction times and
-# the largest id they cover.  Later loads read these times plus only the history
-# rows with larger ids, which Parquet statistics on the increasing ids let Spark
-# skip to, instead of every stored row.  Rows must be added through this package:
-# times of rows added another way, with ids already covered, would be missed.
-TIMES_INDEX = "_loaded_times"
-TIMES_DDL = "extracted_at TIMESTAMP_NTZ, upto_id BIGINT"
-
-
-def _index_path(history_path: str) -> str:
-    return os.path.join(history_path, TIMES_INDEX)
-
-
-def _index_versions(spark: SparkSession, history_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(_index_path(history_path))
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hp):
-        return []
-    found = []
-    for status in fs.listStatus(hp):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name[2:]))
-    return sorted(found)
+# starts with an underscore) each load adds its snapshots: extraction times, row
+# counts, missing prices and the largest id they cover.  Later loads read these plus only
+# the history rows with larger ids, which Parquet statistics on the increasing ids
+# let Spark skip to, instead of every stored row.  Rows must be added through this
+# package: rows added another way, with ids already covered, would be missed.
+TIMES_INDEX = "_loaded_snapshots"
+INDEX_DDL = "batch_id STRING, extracted_at TIMESTAMP_NTZ, stored_rows BIGINT, null_prices BIGINT, upto_id BIGINT"
+
+
+def _indexed(spark: SparkSession, folder: str) -> tuple[DataFrame, int, int]:
+    """The index of a version's folder, the largest id that it covers and its newest part."""
+    parts = _numbered_folders(spark, os.path.join(folder, TIMES_INDEX))
+    if not parts:
+        return spark.createDataFrame([], INDEX_DDL), 0, 0
+    index = spark.read.schema(INDEX_DDL).parquet(*[os.path.join(folder, TIMES_INDEX, f"v={part}") for part in parts])
+    return index, int(index.agg(F.max("upto_id")).first()[0] or 0), parts[-1]
+
+
+def _snapshots_of(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_id", "extracted_at").agg(
+        F.count(F.lit(1)).alias("stored_rows"), F.count_if(F.col("current_price").isNull()).alias("null_prices")
+    )
 
 
-def _indexed(spark: SparkSession, history_path: str) -> tuple[DataFrame | None, int, int]:
-    versions = _index_versions(spark, history_path)
-    if not versions:
-        return None, 0, 0
-    index = spark.read.schema(TIMES_DDL).parquet(
-        *[os.path.join(_index_path(history_path), f"v={version}") for version in versions]
-    )
-    covered = index.agg(F.max("upto_id")).first()[0] or 0
-    return index, int(covered), versions[-1]
+def stored_snapshots(spark: SparkSession, history_path: str) -> DataFrame:
+    """Rows and missing prices stored for snapshots and extraction times, in one or more parts each."""
+    index, covered, _ = _indexed(spark, data_folder(spark, history_path))
+    recent = read_history(spark, history_path).filter(F.col("id") > F.lit(covered))
+    return index.drop("upto_id").unionByName(_snapshots_of(recent))
 
 
 def stored_times(spark: SparkSession, history_path: str) -> DataFrame:
     """Distinct stored extraction times (NULL once if stored), read through the index."""
-    index, covered, _ = _indexed(spark, history_path)
-    history = read_history(spark, history_path)
-    if index is None:
-        return history.select("extracted_at").distinct()
-    recent = history.filter(F.col("id") > F.lit(covered)).select("extracted_at")
-    return index.select("extracted_at").unionByName(recent).distinct()
+    return stored_snapshots(spark, history_path).select("extracted_at").distinct()
 
 
 def refresh_times_index(spark: SparkSession, history_path: str) -> None:
-    """Add the times of rows that the index does not cover yet."""
-    _, covered, version = _indexed(spark, history_path)
-    history = read_history(spark, history_path)
-    recent = history.filter(F.col("id") > F.lit(covered))
+    """Add the snapshots of rows that the index does not cover yet."""
+    folder = data_folder(spark, history_path)
+    _, covered, part = _indexed(spark, folder)
+    recent = read_history(spark, history_path).filter(F.col("id") > F.lit(covered))
     upto = recent.agg(F.max("id")).first()[0]
     if upto is None:
         return
     (
-        recent.select("extracted_at").distinct()
+        _snapshots_of(recent)
         .withColumn("upto_id", F.lit(int(upto)).cast("bigint"))
         .write.mode("errorifexists")
-        .parquet(os.path.join(_index_path(history_path), f"v={version + 1}"))
+        .parquet(os.path.join(folder, TIMES_INDEX, f"v={part + 1}"))
     )
 
 
@@ -217,7 +248,7 @@ def complete_loads(spark: SparkSession, history_path: str) -> None:
 
 def stored_max_id(spark: SparkSession, history_path: str) -> int:
     """Largest stored id, reading only rows newer than the index (0 when empty)."""
-    _, covered, _ = _indexed(spark, history_path)
+    _, covered, _ = _indexed(spark, data_folder(spark, history_path))
     newer = read_history(spark, history_path).filter(F.col("id") > F.lit(covered))
     value = newer.agg(F.max("id")).first()[0]
     return int(value) if value is not None else covered

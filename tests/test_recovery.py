@@ -37,6 +37,9 @@ from tests.rows import raw_frame, raw_row
         ('[{"id":"a"}],"b":[1]', "unreadable"),
         ('[{"id":"a"}],[1]', "unreadable"),
         ('[{"id":"a"}] oops ]', "unreadable"),
+        ('[{"id":"a"}]]', "unreadable"),
+        ('[{"id":"a"}]] oops', "unreadable"),
+        ('[{"id":"a"}],[]]', "unreadable"),
         ("[{'id':'a'}]", "unreadable"),
         ('\n{"id":"a"}', "not_array"),
     ],
@@ -139,8 +142,8 @@ def test_each_load_adds_only_its_own_times(spark, data_dir, scratch):
     path = f"{scratch}/history"
     load.append_history(spark, path, incoming.where(F.col("extracted_at") <= F.lit(middle)))
     load.append_history(spark, path, incoming)
-    times = spark.read.parquet(f"{path}/_loaded_times/v=1", f"{path}/_loaded_times/v=2")
-    assert times.count() == incoming.select("extracted_at").distinct().count()
+    times = spark.read.parquet(f"{path}/_loaded_snapshots/v=1", f"{path}/_loaded_snapshots/v=2")
+    assert times.count() == incoming.select("batch_id", "extracted_at").distinct().count()
     assert load.append_history(spark, path, incoming)[1] == 0
 
 
