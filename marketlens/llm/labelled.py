@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longer texts are left out of samples, so that a sample's size is bounded.
-LONGEST_BYTES = 20_000
-
 
 def fold(id_column: str, folds: int) -> Column:
     """A document's fold, from 0 to ``folds`` - 1, by the CRC-32 of its id written as text."""
@@ -25,15 +21,18 @@ def among_first(order: Column, most: int, number: Column) -> Column:
     return share * number <= 4 * most
 
 
-def sample(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, most: int, longest: int = LONGEST_BYTES) -> pd.DataFrame:
-    """At most ``most`` labelled documents with their whole texts, picked by a hash of the id.
+def examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, most: int) -> DataFrame:
+    """The whole texts of at most ``most`` labelled documents, picked by a hash of the id.
 
-    ``labels`` has the id and label columns. Documents without a text, or with one of more
-    than ``longest`` bytes, are not picked from.
+    ``labels`` has the id and label columns, which come back as ``id`` and under their names,
+    with ``text``. Documents without a text are not learnt from, and an id that is repeated,
+    among the labels or the documents, counts once.
     """
-    order = F.xxhash64(F.col(id_column), F.lit("sample"))
-    labels = labels.where(F.col(id_column).isNotNull())
-    chosen = labels.where(among_first(order, most, F.lit(labels.count()))).orderBy(order, id_column).limit(most)
-    texts = docs.select(id_column, F.col(text_column).alias("_text")).where(F.octet_length("_text") <= longest)
-    rows = texts.join(F.broadcast(chosen), id_column).orderBy(id_column).limit(most)
-    return rows.toPandas()
+    names = [name for name in labels.columns if name != id_column]
+    labels = labels.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(F.min(F.struct(*names, F.lit(0))).alias("label"))
+    labels = labels.withColumn("order", F.xxhash64("id", F.lit("sample")))
+    chosen = labels.where(among_first(F.col("order"), most, F.lit(labels.count()))).orderBy("order", "id").limit(most)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").isNotNull())
+    # The sample has a bounded number of small rows.
+    found = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    return found.select("id", *(F.col("label")[name].alias(name) for name in names), "text")

@@ -93,7 +93,8 @@ def _packer(sample: bytes) -> zstandard.ZstdCompressor:
 
 def _closest(packers: dict[str, zstandard.ZstdCompressor], text: str | None, margin: float) -> tuple[str, str, float]:
     letters = _letters(text or "").encode()
-    if not letters or not packers:
+    # What is left may still be numbers such as "½", which no language claims.
+    if not packers or not any(map(str.isalpha, letters.decode())):
         return UNDETERMINED, UNDETERMINED, 0.0
     sizes = sorted((len(packer.compress(letters)), language) for language, packer in packers.items())
     best, language = sizes[0]

@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm import words
-from marketlens.llm.labelled import sample
+from marketlens.llm.frequent import most_frequent
+from marketlens.llm.labelled import examples
 from marketlens.llm.store import bound_batches, stored
 
 OWN_CLASSES, SHARED_CLASSES = 160, 96
 CONTEXT, DIMENSIONS = 3, 32
-SAMPLE_ROWS = 5_000
+#: Texts that the network starts with, and their greatest length.
+SAMPLE_ROWS, LONGEST_BYTES = 5_000, 20_000
 #: Words whose counts every task holds, 20 bytes each.
 FREQUENT_WORDS = 200_000
 PREFIX_BYTES = 3
@@ -73,8 +75,10 @@ def score_texts(docs: DataFrame, learnable: Column, id_column: str = "doc_id", t
     counts = stored(_count(training.select(text_column)), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     known = _frequent(counts, tokens, distinct)
-    texts = sample(docs, training.select(id_column), id_column, text_column, sample_rows)["_text"]
-    network = train_on_all(training.select(text_column), known, train(known, pa.array(texts, pa.string())))
+    # Long texts would fill the driver; they are learnt from with all others afterwards.
+    short = docs.where(F.octet_length(text_column) <= LONGEST_BYTES)
+    texts = examples(short, training.select(id_column), id_column, text_column, sample_rows).orderBy("id").select("text").toArrow().column(0)
+    network = train_on_all(training.select(text_column), known, train(known, texts))
     scored = stored(_scored(docs, text_column, known, network).withColumn("_row", F.monotonically_increasing_id()), "scores")
     rare = (
         scored.select("_row", F.explode("_rare").alias("word"))
@@ -130,7 +134,7 @@ def _count(texts: DataFrame) -> DataFrame:
 
 
 def _frequent(counts: DataFrame, tokens: int, distinct: int) -> Counts:
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = most_frequent(counts, FREQUENT_WORDS, "word").toPandas().sort_values(["count", "word"], ascending=[False, True])
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     classes = top["shared"].to_numpy(np.int64) + OWN_CLASSES
     classes[:OWN_CLASSES] = np.arange(min(OWN_CLASSES, len(classes)))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm import words
-from marketlens.llm.labelled import sample
+from marketlens.llm.frequent import most_frequent
+from marketlens.llm.labelled import examples
 from marketlens.llm.store import bound_batches, stored
 
 DIMENSIONS = 64
@@ -33,7 +34,7 @@ HIDDEN = 32
 
 
 class Vectors(NamedTuple):
-    """Word hashes in order, and their vectors; a last row serves all other words."""
+    """Hashes of the frequent words in order, and their vectors."""
 
     hashes: np.ndarray
     rows: np.ndarray
@@ -57,18 +58,32 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """
     bound_batches(docs.sparkSession)
     docs = docs.drop("score")
-    learnt = sample(docs, labels.select(id_column, label_column).where(F.col(label_column).isin(0, 1)), id_column, text_column, sample_rows)
-    truth = learnt[label_column].to_numpy(float)
     fields = T.StructType([*docs.schema, T.StructField("score", T.DoubleType())])
+    vectors = word_vectors(docs.select(text_column))
+    labels = labels.select(id_column, F.col(label_column).alias("label")).where("label IN (0, 1)")
+    inputs, truth = _learnt(examples(docs, labels, id_column, text_column, sample_rows), vectors)
     if len(set(truth)) < 2:
         return docs.withColumn("score", F.lit(float(truth.mean()) if len(truth) else 0.5))
-    texts = pa.array(learnt["_text"], pa.string())
-    vectors = word_vectors(docs.select(text_column))
-    network = train(np.concatenate([pooled(vectors, found) for _, found in _words(texts)]), truth)
+    network = train(inputs, truth)
     shared = docs.sparkSession.sparkContext.broadcast((vectors, network))
     return docs.mapInArrow(_scorer(shared, text_column), fields)
 
 
+def _learnt(rows: DataFrame, vectors: Vectors) -> tuple[np.ndarray, np.ndarray]:
+    """What the network sees of each example, and its label. Texts stay on the executors."""
+    shared = rows.sparkSession.sparkContext.broadcast(vectors)
+
+    def see(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, found in _words(batch.column("text")):
+                inputs = pa.array([row.tobytes() for row in pooled(shared.value, found)], pa.binary())
+                yield pa.record_batch([batch.column("id")[some].cast(pa.string()), batch.column("label")[some].cast(pa.float64()), inputs], ["id", "label", "inputs"])
+
+    seen = rows.mapInArrow(see, "id string, label double, inputs binary").toArrow().sort_by("id")
+    inputs = np.frombuffer(b"".join(seen.column("inputs").to_pylist()), np.float32)
+    return inputs.reshape(len(seen), DIMENSIONS + 4), seen.column("label").to_numpy()
+
+
 def _scorer(shared, text_column: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, network = shared.value
@@ -87,7 +102,7 @@ def _words(texts: pa.Array) -> Iterator[tuple[slice, words.Words]]:
 
 def _index_vectors(hashes: np.ndarray) -> np.ndarray:
     """Eight entries of 1 or -1 per word, at places and with signs given by its hash."""
-    index = np.zeros((len(hashes), DIMENSIONS), np.float32)
+    index = np.zeros((len(hashes), DIMENSIONS), np.int8)
     row = np.arange(len(hashes))
     for i in range(8):
         bits = words.mix(hashes + np.uint64(i + 1))
@@ -96,15 +111,16 @@ def _index_vectors(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_vectors(texts: DataFrame) -> Vectors:
-    """Vectors of the most frequent words of a text column, from the words next to them."""
+    """Vectors of the most frequent words of a text column, from all words next to them."""
     counts = stored(texts.mapInArrow(_counted, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    frequent = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).select("word").toPandas()["word"]
+    frequent = most_frequent(counts, VOCABULARY, "word").select("word").toPandas()["word"]
     hashes = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
     shared = texts.sparkSession.sparkContext.broadcast(hashes)
     sums = texts.mapInArrow(lambda batches: _neighbour_sums(batches, shared.value), "chunk int, sums binary")
-    rows = np.zeros((len(hashes) + 1, DIMENSIONS), np.float32)
+    rows = np.zeros((len(hashes), DIMENSIONS), np.float32)
     for chunk, data in sums.repartition("chunk").mapInArrow(_directions, "chunk int, rows binary").collect():
-        rows[chunk * CHUNK_WORDS : (chunk + 1) * CHUNK_WORDS] = np.frombuffer(data, np.float32).reshape(-1, DIMENSIONS)[: len(rows) - chunk * CHUNK_WORDS]
+        part = rows[chunk * CHUNK_WORDS : (chunk + 1) * CHUNK_WORDS]
+        part[:] = np.frombuffer(data, np.float32).reshape(-1, DIMENSIONS)[: len(part)]
     return Vectors(hashes, rows)
 
 
@@ -125,21 +141,35 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed(parts)
 
 
+def _indexes(index: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Index vector of every word of some texts; ``index`` has those of the frequent words."""
+    other = np.flatnonzero(place == len(index))
+    seen, inverse = np.unique(hashes[other], return_inverse=True)
+    place = place.copy()
+    place[other] += inverse
+    return np.concatenate([index, _index_vectors(seen)])[place]
+
+
+def _around(found: words.Words, own: np.ndarray) -> np.ndarray:
+    """Sum of the index vectors next to every word, within its text."""
+    text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
+    around = np.zeros_like(own)
+    for step in range(1, NEIGHBOURS + 1):
+        near = (text[step:] == text[:-step])[:, None]
+        around[step:] += own[:-step] * near
+        around[:-step] += own[step:] * near
+    return around
+
+
 def _neighbour_sums(batches: Iterable[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Sums of the neighbours' index vectors over the texts of a task, in chunks of words."""
-    index = np.concatenate([_index_vectors(hashes), np.zeros((1, DIMENSIONS), np.float32)]).astype(np.int8)
+    index = _index_vectors(hashes)
     chunks = len(hashes) // CHUNK_WORDS + 1
     sums = np.zeros((chunks * CHUNK_WORDS, DIMENSIONS), np.int64)
     for batch in batches:
         for _, found in _words(batch.column(0)):
             place = _places(hashes, found.hashes)
-            text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
-            own = index[place]
-            around = np.zeros_like(own)
-            for step in range(1, NEIGHBOURS + 1):
-                near = (text[step:] == text[:-step])[:, None]
-                around[step:] += own[:-step] * near
-                around[:-step] += own[step:] * near
+            around = _around(found, _indexes(index, place, found.hashes))
             order = np.argsort(place, kind="stable")
             known, first = np.unique(place[order], return_index=True)
             if len(known):
@@ -168,6 +198,27 @@ def _places(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(known, at, len(hashes))
 
 
+def _vectors_of(vectors: Vectors, found: words.Words) -> np.ndarray:
+    """The vector of every word of some texts.
+
+    A word that is not among the frequent ones gets the direction of the words around it where
+    it stands, which is what a word that occurs once in all documents has for its vector.
+    """
+    place = _places(vectors.hashes, found.hashes)
+    other = np.flatnonzero(place == len(vectors.rows))
+    if not len(other):
+        return vectors.rows[place]
+    result = np.concatenate([vectors.rows, np.zeros((1, DIMENSIONS), np.float32)])[place]
+    text = np.searchsorted(found.bounds, other, "right") - 1
+    around = np.zeros((len(other), DIMENSIONS), np.float32)
+    for step in (*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)):
+        near = other + step
+        inside = np.flatnonzero((near >= found.bounds[text]) & (near < found.bounds[text + 1]))
+        around[inside] += _index_vectors(found.hashes[near[inside]])
+    result[other] = around / np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-6)
+    return result
+
+
 def pooled(vectors: Vectors, found: words.Words) -> np.ndarray:
     """Mean word vector of each text, its length, whether there are words at all, and
     the shares of words that repeat the word before them or the one before that."""
@@ -175,7 +226,7 @@ def pooled(vectors: Vectors, found: words.Words) -> np.ndarray:
     means = np.zeros((len(sizes), DIMENSIONS + 4), np.float32)
     full = np.flatnonzero(sizes)
     if len(full):
-        sums = np.add.reduceat(vectors.rows[_places(vectors.hashes, found.hashes)], found.bounds[:-1][full])
+        sums = np.add.reduceat(_vectors_of(vectors, found), found.bounds[:-1][full])
         means[full, :DIMENSIONS] = sums / sizes[full, None]
     means[:, DIMENSIONS] = np.linalg.norm(means, axis=1)
     means[full, DIMENSIONS + 1] = 1

@@ -25,7 +25,7 @@ from marketlens.llm.web_archives import read_archives, write_archives
 from marketlens.llm.whitening import whiten
 
 
-#: Least quality score of a document that is worth keeping, and least toxicity score of one that is not.
+#: Least quality score of a document that is worth keeping, and toxicity score that it must not pass.
 GOOD, TOXIC = 0.3, 0.5
 
 
@@ -113,11 +113,12 @@ def quality_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def toxicity_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the probability of toxic content, learnt from four fifths of the labels.
 
-    The chain first judges whether a text is junk, then whether it is toxic.
+    The chain first judges whether a text is junk, then whether it is toxic. It learns from all
+    documents of the table, so ``docs`` may have lost any of them.
     """
     labels = table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    scored = score_toxicity(docs, labels, ["junk", "toxic"])
+    scored = score_toxicity(docs, labels, ["junk", "toxic"], learn_from=table(spark, tables_dir, "documents"))
     return scored.withColumn("score", F.col("scores")[1]).drop("scores")
 
 
@@ -133,7 +134,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document and whether it is toxic."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return toxicity_scores(spark, docs, tables_dir).select(
-        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") > TOXIC).cast("int").alias("predicted")
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm import words
-from marketlens.llm.labelled import sample
+from marketlens.llm.labelled import examples
 from marketlens.llm.store import bound_batches
 
 BUCKETS = 1 << 18
@@ -34,11 +34,13 @@ def score_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     sample_rows: int = SAMPLE_ROWS,
+    learn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the probability of each category, in ``scores``, to every document.
 
     ``labels`` has the id and a column of 0 or 1 for each category; rows with a null among
-    them are ignored, and at most ``sample_rows`` are learnt from. ``scores`` is an array in
+    them are ignored, and at most ``sample_rows`` are learnt from. Their texts are those of
+    ``learn_from``, by default of ``docs``. ``scores`` is an array in
     the order of ``categories`` and replaces a column of that name. Scores depend on the text
     alone; null and empty texts get those of a text without words. Without any labels every
     score is 0.5.
@@ -46,8 +48,8 @@ def score_toxicity(
     bound_batches(docs.sparkSession)
     docs = docs.drop("scores")
     fields = T.StructType([*docs.schema, T.StructField("scores", T.ArrayType(T.DoubleType()))])
-    learnt = sample(docs, labels.select(id_column, *categories).dropna(), id_column, text_column, sample_rows)
-    chain = train_chain(pa.array(learnt["_text"], pa.string()), learnt[categories].to_numpy(float))
+    labels = labels.select(id_column, F.array(*(F.col(name).cast("double") for name in categories)).alias("truth"), *categories).dropna().drop(*categories)
+    chain = train_chain(*_learnt(examples(docs if learn_from is None else learn_from, labels, id_column, text_column, sample_rows), len(categories)))
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,21 +77,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _used_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-    """Pairs of a text and a bucket that it uses, each once, and the number of texts."""
-    pairs, count = [np.empty((2, 0), np.int32)], 0
-    for _, found in _texts(texts):
-        buckets, bounds = features(found)
-        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        text, buckets = np.divmod(words.distinct(text * BUCKETS + buckets), BUCKETS)
-        pairs.append(np.stack([text + count, buckets]).astype(np.int32))
-        count += len(bounds) - 1
-    return *np.concatenate(pairs, axis=1), count
+def _learnt(rows: DataFrame, categories: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of an example and a bucket that its text uses, each once, and the examples' labels.
+
+    Texts stay on the executors, which send the buckets.
+    """
+
+    def see(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, found in _texts(batch.column("text")):
+                buckets, bounds = features(found)
+                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                text, buckets = np.divmod(words.distinct(text * BUCKETS + buckets), BUCKETS)
+                lists = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(bounds))).astype(np.int32), buckets.astype(np.int32))
+                yield pa.record_batch([batch.column("id")[some].cast(pa.string()), batch.column("truth")[some], lists], ["id", "truth", "buckets"])
+
+    seen = rows.mapInArrow(see, "id string, truth array<double>, buckets array<int>").toArrow().sort_by("id").combine_chunks()
+    truth = seen.column("truth").combine_chunks().flatten().to_numpy().reshape(-1, categories)
+    buckets = seen.column("buckets").combine_chunks()
+    text = np.repeat(np.arange(len(seen), dtype=np.int32), buckets.value_lengths().to_numpy())
+    return text, buckets.flatten().to_numpy(), truth
 
 
-def train_chain(texts: pa.Array, truth: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def train_chain(text: np.ndarray, buckets: np.ndarray, truth: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each category the weights of the buckets, and of the constant and earlier scores."""
-    text, buckets, count = _used_buckets(texts)
+    count = len(truth)
     fold = np.random.default_rng(5).integers(0, FOLDS, count)
     earlier = np.ones((count, 1))
     chain = []

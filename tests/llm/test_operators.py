@@ -194,7 +194,7 @@ def test_word_vectors_know_the_words_of_all_texts(spark):
     late = F.when(F.col("id") < 1_500, "early words stand here").otherwise("later terms stand here")
     vectors = word_vectors(spark.range(3_000).select(late.alias("text")))
     assert len(vectors.hashes) == 6
-    assert (abs((vectors.rows[:-1] ** 2).sum(1) - 1) < 1e-5).all() and not vectors.rows[-1].any()
+    assert len(vectors.rows) == 6 and (abs((vectors.rows**2).sum(1) - 1) < 1e-5).all()
 
 
 def test_quality_finds_words_of_late_ids(spark):
