@@ -22,13 +22,13 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents with a low quality score."""
+    """Leave out documents with a low quality score. Without labels to learn from all stay."""
     return queries.quality_scores(spark, _with_row(docs), sf_dir).where(F.col("score") >= queries.GOOD).select("row.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out toxic documents."""
-    return queries.toxicity_scores(spark, _with_row(docs), sf_dir).where(F.col("score") < queries.TOXIC).select("row.*")
+    """Leave out toxic documents. Without labels to learn from all stay."""
+    return queries.toxicity_scores(spark, _with_row(docs), sf_dir).where(F.col("score") <= queries.TOXIC).select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
