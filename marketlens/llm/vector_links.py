@@ -26,8 +26,11 @@ from marketlens.llm.store import stored
 SIMILAR = 0.9
 LEAST_RECALL = 0.98
 OVERLAP = 4
-#: Candidates for cluster centres, a bounded sample; of candidates closer than APART only one is used.
-CENTRES, APART = 1_024, 0.7
+#: Vectors for each candidate for a cluster centre, and the least and greatest number of candidates.
+#: Shards keep their size when the table grows, up to millions of vectors in a thousand parts.
+PER_CENTRE, CENTRES, MOST_CENTRES = 10, 1_024, 65_536
+#: Greatest size of all candidates; of candidates closer than APART only one is used.
+CENTRE_BYTES, APART = 32 << 20, 0.7
 PART_ROWS = 2_000
 EDGES, BEAM, SPREAD = 24, 24, 1.2
 AUDITED = 256
@@ -48,11 +51,12 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.when(real, F.col(vector_column).cast("array<double>")).alias("vector"))
     classes = stored(rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "vectors")
     searched = classes.where("first_id IS NOT NULL").withColumnRenamed("first_id", "id")
-    centres = _centres(searched)
+    number, size = searched.agg(F.count("*"), F.max(F.size("vector"))).first()
+    centres = _centres(searched, number, size or 1)
     overlap = OVERLAP
     while True:
         found = _search(searched, centres, overlap, similar)
-        if _recall(searched, found, similar) >= LEAST_RECALL or overlap >= max(map(len, centres.values()), default=0):
+        if _recall(searched, number, found, similar) >= LEAST_RECALL or overlap >= max(map(len, centres.values()), default=0):
             break
         overlap *= 2
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -84,16 +88,35 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=-1, keepdims=True)
 
 
-def _centres(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """Cluster centres for each length of vectors, from a sample picked by a hash."""
-    picked = vectors.orderBy(F.xxhash64("id", F.lit("centre")), "id").limit(CENTRES).select("vector").toArrow().column(0)
+def _picked(vectors: DataFrame, salt: str, most: int, number: int) -> pa.Table:
+    """About ``most`` of ``number`` vectors, by a hash of the id, so that partitions do not matter."""
+    share = (F.shiftright(F.xxhash64("id", F.lit(salt)), 32).cast("double") + 2.0**31) / 2.0**32
+    return vectors.where(share * number < most).select("id", "vector").toArrow().sort_by("id")
+
+
+def _centres(vectors: DataFrame, number: int, size: int) -> dict[int, np.ndarray]:
+    """Cluster centres for each length of vectors, from a sample of bounded size."""
+    most = min(max(CENTRES, number // PER_CENTRE), MOST_CENTRES, max(CENTRES, CENTRE_BYTES // (4 * size)))
     by_length: dict[int, list[np.ndarray]] = {}
-    for vector in picked:
-        row = _unit(vector.values.to_numpy())
-        known = by_length.setdefault(len(row), [])
-        if not known or (np.array(known) @ row).max() < APART:
-            known.append(row)
-    return {length: np.array(rows) for length, rows in by_length.items()}
+    for vector in _picked(vectors, "centre", most, number).column("vector"):
+        by_length.setdefault(len(vector), []).append(_unit(vector.values.to_numpy()).astype(np.float32))
+    return {length: _far_apart(np.array(rows)) for length, rows in by_length.items()}
+
+
+def _far_apart(rows: np.ndarray) -> np.ndarray:
+    """The rows, in order, that are not close to a row kept before them."""
+    kept = np.empty_like(rows)
+    number = 0
+    for first in range(0, len(rows), 256):
+        block = rows[first : first + 256]
+        if number:
+            block = block[(block @ kept[:number].T).max(1) < APART]
+        before = number
+        for row in block:
+            if number == before or (kept[before:number] @ row).max() < APART:
+                kept[number] = row
+                number += 1
+    return kept[:number]
 
 
 def _search(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int, similar: float) -> DataFrame:
@@ -105,14 +128,18 @@ def _search(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int, si
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shards = []
-            for vector in batch.column("vector"):
-                row = vector.values.to_numpy()
-                known = shared.value.get(len(row), np.zeros((1, len(row))))
-                shards.append([f"{len(row)}/{i}" for i in np.argsort(-(known @ _unit(row)), kind="stable")[:overlap]])
-            yield pa.record_batch([*batch.columns, pa.array(shards, pa.list_(pa.string()))], [*batch.schema.names, "shards"])
-
-    assigned = stored(vectors.mapInArrow(assign, "vector array<double>, id long, copies long, shards array<string>"), "assigned")
+            lengths = batch.column("vector").value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                same = batch.filter(pa.array(lengths == length))
+                known = shared.value.get(length, np.zeros((1, length), np.float32))
+                for first in range(0, len(same), 128):
+                    rows = same.slice(first, 128)
+                    near = _matrix(rows.column("vector")).astype(np.float32) @ known.T
+                    order = np.argsort(-near, axis=1, kind="stable")[:, :overlap] if len(known) <= 4 * overlap else _nearest(near, overlap)
+                    shards = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * order.shape[1], (order + (length << 32)).ravel())
+                    yield pa.record_batch([*rows.columns, shards], [*rows.schema.names, "shards"])
+
+    assigned = stored(vectors.mapInArrow(assign, "vector array<double>, id long, copies long, shards array<long>"), "assigned")
     members = assigned.select("id", "vector", "copies", F.explode("shards").alias("shard"))
     parts = members.groupBy("shard").count().select("shard", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
     part = lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col("parts")).cast("int")
@@ -128,6 +155,13 @@ def _search(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int, si
     return stored(cells.applyInArrow(lambda cell: _found(cell, similar), "id long, links long, root long"), "found")
 
 
+def _nearest(near: np.ndarray, number: int) -> np.ndarray:
+    """Places of the greatest values of every row, the greatest first."""
+    places = np.argpartition(-near, number, axis=1)[:, :number]
+    order = np.argsort(-np.take_along_axis(near, places, 1), axis=1, kind="stable")
+    return np.take_along_axis(places, order, 1)
+
+
 def _pruned_edges(cell: pa.Table) -> pa.Table:
     """For each vector up to ``EDGES`` near ones, none much nearer to a chosen one than to the vector."""
     x = _matrix(cell.column("vector")).astype(np.float32)
@@ -176,7 +210,7 @@ def _found(cell: pa.Table, similar: float) -> pa.Table:
         some = slice(first, first + (1 << 16))
         linked[row[some], column[some]] = np.einsum("pd,pd->p", q[row[some]], x[column[some]]) >= similar
     linked &= asked[:, None] != ids
-    links = linked.astype(np.float32) @ members.column("copies").to_numpy().astype(np.float32)
+    links = linked.astype(float) @ members.column("copies").to_numpy().astype(float)  # exact up to 2**53
     root, member_root = _roots(linked, asked, ids)
     met = linked.any(0)
     return pa.table({
@@ -258,9 +292,9 @@ def _reached(x: np.ndarray, q: np.ndarray, edges: np.ndarray, similar: float) ->
     return hits[:, :-1]
 
 
-def _recall(vectors: DataFrame, found: DataFrame, similar: float) -> float:
+def _recall(vectors: DataFrame, number: int, found: DataFrame, similar: float) -> float:
     """Share of the links of some vectors, by exhaustive comparison, that the search found."""
-    asked = vectors.orderBy(F.xxhash64("id", F.lit("audit")), "id").limit(AUDITED).select("id", "vector").toArrow()
+    asked = _picked(vectors, "audit", AUDITED, number)
     if not asked.num_rows:
         return 1.0
     by_length: dict[int, list] = {}
