@@ -28,7 +28,7 @@ LEAST_RECALL = 0.98
 OVERLAP = 4
 #: Vectors for each candidate for a cluster centre, and the least and greatest number of candidates.
 #: Shards keep their size when the table grows, up to millions of vectors in a thousand parts.
-PER_CENTRE, CENTRES, MOST_CENTRES = 10, 1_024, 65_536
+PER_CENTRE, CENTRES, MOST_CENTRES = 50, 128, 65_536
 #: Greatest size of all candidates; of candidates closer than APART only one is used.
 CENTRE_BYTES, APART = 32 << 20, 0.7
 PART_ROWS = 2_000
