@@ -1,8 +1,8 @@
 """Language identification by compression.
 
 A text compresses best with a dictionary of its own language. Each language gets a raw
-dictionary of sample text; a text is compressed with every one, and the smallest result
-names the language. When the runner-up is nearly as small, the text is left undetermined.
+dictionary of passages from anywhere in its texts; a text is compressed with every one, and
+the smallest result names the language. When the runner-up is nearly as small, the text is left undetermined.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from marketlens.llm.labelled import among_first
 from marketlens.llm.store import bound_batches
 
 UNDETERMINED = "und"
-#: A dictionary is built from at most so many texts of a language, each up to so many characters.
-SAMPLE_TEXTS, SAMPLE_CHARACTERS = 300, 1_500
+#: Whole texts are cut into passages of so many characters, and at most so many different
+#: passages of a language are picked by a hash to fill its dictionary.
+PASSAGE_CHARACTERS, SAMPLE_PASSAGES = 200, 1_000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 6
 #: The least difference between the two smallest results, as a share of the second.
@@ -57,29 +58,41 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_column: str =
 
 
 def language_samples(labelled: DataFrame, text_column: str, language_column: str) -> dict[str, bytes]:
-    """Sample text of each language, from different texts picked by a hash."""
-    order = F.xxhash64(F.col(text_column), F.lit("sample"))
-    excerpt = F.substring(text_column, 1, SAMPLE_CHARACTERS)
-    labelled = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    # One row per language, as many as there are dictionaries. Copies share a hash, so only different texts count.
-    numbers = labelled.groupBy(F.col(language_column).alias("language")).agg(F.approx_count_distinct(order).alias("number"))
+    """A dictionary for each language, of different passages picked by a hash.
+
+    Every passage of every text has the same chance, wherever in the text it stands.
+    """
+    labelled = labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
+    passages = labelled.mapInArrow(_passages, "language string, text string").withColumn("order", F.xxhash64("text", F.lit("sample")))
+    # One row per language, as many as there are dictionaries. Copies share their hashes, so only different passages count.
+    numbers = passages.groupBy("language").agg(F.approx_count_distinct("order").alias("number"))
     rows = (
-        labelled.select(F.col(language_column).alias("language"), order.alias("order"), excerpt.alias("text"))
-        .join(F.broadcast(numbers), "language")
-        .where(among_first(F.col("order"), SAMPLE_TEXTS, F.col("number")))
+        passages.join(F.broadcast(numbers), "language")
+        .where(among_first(F.col("order"), SAMPLE_PASSAGES, F.col("number")))
         .dropDuplicates(["language", "order"])
         .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("order")))
-        .where(F.col("place") <= SAMPLE_TEXTS)
-        .orderBy("language", "order", "text")
+        .where(F.col("place") <= SAMPLE_PASSAGES)
+        .orderBy("language", "order")
         .select("language", "text")
         .collect()
     )
     samples: dict[str, list[str]] = {}
     for language, text in rows:
-        samples.setdefault(language, []).append(_letters(text))
+        samples.setdefault(language, []).append(text)
     return {language: " ".join(texts).encode()[-DICTIONARY_BYTES:] for language, texts in samples.items()}
 
 
+def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The letters of each text in passages, beside the text's language."""
+    for batch in batches:
+        languages, passages = [], []
+        for language, text in zip(*(column.to_pylist() for column in batch.columns)):
+            letters = _letters(text)
+            passages += (letters[i : i + PASSAGE_CHARACTERS] for i in range(0, len(letters), PASSAGE_CHARACTERS))
+            languages += [language] * (len(passages) - len(languages))
+        yield pa.record_batch([pa.array(languages, pa.string()), pa.array(passages, pa.string())], ["language", "text"])
+
+
 def _letters(text: str) -> str:
     """Words in small letters; digits and signs say little about a language."""
     return _NOT_LETTERS.sub(" ", text.lower()).strip()

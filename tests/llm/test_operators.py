@@ -165,6 +165,14 @@ def test_languages(spark, docs, none):
     assert identify_languages(none, known.limit(0)).count() == 0
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    # All texts begin alike and show their language only after 3,000 characters.
+    start = "lorem ipsum dolor " * 170
+    known = spark.createDataFrame([(start + "the cat and the dog went to the house", "en"), (start + "der Hund und die Katze gehen in das Haus", "de")], "text string, lang string")
+    asked = spark.createDataFrame([("THE dog and the cat",), ("die Katze und der Hund",)], "text string")
+    assert [row.closest for row in identify_languages(asked, known).collect()] == ["en", "de"]
+
+
 def test_language_samples_beside_many_copies(spark):
     text = F.when(F.col("id") < 26, F.concat(F.lit("different "), F.char(F.col("id") + 97))).otherwise("copy")
     found = language_samples(spark.range(100_000).select(text.alias("text"), F.lit("en").alias("lang")), "text", "lang")
