@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import words
 from marketlens.llm.components import connected_components
+from marketlens.llm.numbering import numbered
 from marketlens.llm.store import bound_batches, stored
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: With 10 half keys of 2 hashes on each side, two sets of similarity 0.75 meet with probability 0.9995.
 HALVES, HASHES_PER_HALF = 10, 2
+#: The documents of a table entry are numbered in so many parts, since an entry may hold most of them.
+CELLS = 256
 
 
 def near_duplicates(
@@ -178,7 +181,8 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Table entries whose documents are in different groups, with each document's place in its entry."""
     now = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = now.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-    return stored(now.join(open_keys, "key").withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id"))), "apart")
+    apart = stored(now.join(open_keys, "key").withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(CELLS))), "open-entries")
+    return stored(numbered(apart, "key", "cell", ["id"], "place").drop("cell").withColumn("place", F.col("place") + 1), "apart")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Texts are read as UTF-8 bytes straight from Arrow buffers. A word is a run of
 bytes of one class; its hash is a polynomial over codes of its bytes, taken from
-running sums, so that no word becomes a Python object. ASCII capitals count as
-small letters unless a caller says otherwise.
+running sums, so that no word becomes a Python object. Long texts are read in pieces,
+so that the sums take no more memory for them; a word cut by a border is put together
+again. ASCII capitals count as small letters unless a caller says otherwise.
 """
 
 from __future__ import annotations
@@ -32,13 +33,14 @@ WORDS_AND_SIGNS = BETWEEN_SPACES * 2 - ALPHANUMERIC
 
 
 class Words(NamedTuple):
-    """Words of some texts: hashes, byte ranges, and where each text's words begin."""
+    """Words of some texts: hashes, byte ranges, where each text's words begin, and the bytes with their codes."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
-    sums: np.ndarray
+    data: np.ndarray
+    codes: np.ndarray
 
 
 class _Powers:
@@ -89,8 +91,31 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[slice, np
         row = end
 
 
-def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, fold: bool = True) -> Words:
+def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, fold: bool = True, piece: int = BLOCK_BYTES) -> Words:
     """Words of consecutive texts: runs of bytes with one class that is not 0."""
+    codes = _FOLDED if fold else _CODES
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    for first in range(0, len(data), piece):
+        inside = offsets[np.searchsorted(offsets, first) : np.searchsorted(offsets, first + piece, "right")] - first
+        sums, starts, ends = _runs(data[first : first + piece], inside, classes, codes)
+        kind = classes[data[first]]
+        if first and kind and kind == classes[data[first - 1]] and not (len(inside) and inside[0] == 0):
+            # The last word before the border goes on.
+            before, begins, stops = parts[-1]
+            before[-1:] += np.uint64(pow(_BASE, first - int(begins[-1]), 2**64)) * sums[:1]
+            stops[-1] = first + ends[0]
+            sums, starts, ends = sums[1:], starts[1:], ends[1:]
+        if len(sums):
+            parts.append((sums, starts + first, ends + first))
+    hashes, starts, ends = (list(column) for column in zip(*parts))
+    del parts
+    hashes = np.concatenate([mix(sums) for sums in hashes])
+    starts, ends = np.concatenate(starts), np.concatenate(ends)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, codes)
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The polynomial of each word's codes, and where the word starts and ends."""
     n = len(data)
     kind = classes[data]
     cut = np.ones(n + 1, bool)
@@ -102,16 +127,17 @@ def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, fold: bool
     starts, ends = starts[real], ends[real]
     up, down = _POWERS.of(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED if fold else _CODES)[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), sums)
+    np.cumsum(codes[data] * up[:n], out=sums[1:])
+    return (sums[ends] - sums[starts]) * down[starts], starts, ends
 
 
 def prefixes(words: Words, length: int) -> np.ndarray:
     """A hash of the first ``length`` bytes of every word, or of a shorter word."""
-    ends = np.minimum(words.starts + length, words.ends)
-    codes = (words.sums[ends] - words.sums[words.starts]) * _POWERS.of(len(words.sums) - 1)[1][words.starts]
-    return mix(codes + np.uint64(length))
+    total = np.full(len(words.starts), length, np.uint64)
+    for i in range(length):
+        longer = np.flatnonzero(words.ends - words.starts > i)
+        total[longer] += words.codes[words.data[words.starts[longer] + i]] * np.uint64(pow(_BASE, i, 2**64))
+    return mix(total)
 
 
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -121,8 +147,11 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = np.full(n, length, np.uint64)
     for i in range(length):
-        total = total * np.uint64(_BASE) + hashes[i : i + n]
-    return mix(total)
+        total *= np.uint64(_BASE)
+        total += hashes[i : i + n]
+    for first in range(0, n, BLOCK_BYTES):
+        total[first : first + BLOCK_BYTES] = mix(total[first : first + BLOCK_BYTES])
+    return total
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
