@@ -32,9 +32,9 @@ ENRICHED_PLACES = {
 }
 
 
-def snapshot_cap_totals(clean: DataFrame) -> DataFrame:
-    """Per ``batch_id``: sum of non-NULL market caps (NULL when none)."""
-    return clean.groupBy("batch_id").agg(F.sum("market_cap").alias("_total_cap"))
+def snapshot_cap_totals(clean: DataFrame, snapshot: str = "batch_id") -> DataFrame:
+    """Per ``snapshot``: sum of non-NULL market caps (NULL when none)."""
+    return clean.groupBy(snapshot).agg(F.sum("market_cap").alias("_total_cap"))
 
 
 def dominance(market_cap: Column, total_cap: Column) -> Column:
@@ -148,9 +148,13 @@ _UPS_SQL = " + ".join(
     for c in ("pct_change_1h", "pct_change_24h", "pct_change_7d")
 )
 _POS_SQL = _S.safe_div("current_price - low_24h", "high_24h - low_24h")
-ENRICHED_ROWS_SQL = f"""
-WITH c AS ({CLEAN_SNAPSHOT_SQL}),
-t AS (SELECT batch_id, sum(market_cap) AS total_cap FROM c GROUP BY batch_id)
+
+
+def enriched_rows_sql(rows: str, snapshot: str) -> str:
+    """Cross-check SQL that adds the indicators to cleaned ``rows``, grouped by ``snapshot``."""
+    return f"""
+WITH c AS ({rows}),
+t AS (SELECT {snapshot}, sum(market_cap) AS total_cap FROM c GROUP BY {snapshot})
 SELECT c.*,
   {_S.round_even(_S.safe_div('market_cap', 'total_cap') + ' * 1e2', 4)} AS market_dominance_pct,
   {_S.round_even(_S.safe_div('high_24h - low_24h', 'current_price') + ' * 1e2', 2)} AS volatility_score,
@@ -162,8 +166,11 @@ SELECT c.*,
        ELSE 'small_cap' END AS coin_category,
   CASE WHEN high_24h = low_24h THEN 'stable' WHEN {_POS_SQL} >= 75e-2 THEN 'near_high'
        WHEN {_POS_SQL} <= 25e-2 THEN 'near_low' ELSE 'mid_range' END AS price_position
-FROM c JOIN t USING (batch_id)
+FROM c JOIN t USING ({snapshot})
 """
+
+
+ENRICHED_ROWS_SQL = enriched_rows_sql(CLEAN_SNAPSHOT_SQL, "batch_id")
 ENRICH_SNAPSHOT_SQL = (
     f"SELECT {', '.join(ENRICHED_COLUMNS)} FROM ({ENRICHED_ROWS_SQL})"
 )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import history_analytics as ha
 from marketlens.operators import market_studies as studies
+from marketlens.operators.correlations import correlated_assets
+from marketlens.operators.forecast import next_day_rise_forecast
 from marketlens.operators import reports
 from marketlens.operators.loading import (
     loaded_timestamps,
@@ -100,6 +102,8 @@ daily_market_index_from_tables = _on_history(studies.daily_market_index)
 asset_market_beta_from_tables = _on_history(studies.asset_market_beta)
 signal_backtest_from_tables = _on_history(studies.signal_backtest)
 indicator_audit_from_tables = _on_history(studies.indicator_audit)
+correlated_assets_from_tables = _on_history(correlated_assets)
+next_day_rise_forecast_from_tables = _on_history(next_day_rise_forecast)
 
 
 def scan_history_from_tables(spark, tables_dir):

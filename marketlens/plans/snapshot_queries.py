@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, indicators, raw_checks, summaries
 from marketlens.operators.loading import typed_enriched
+from marketlens.operators.whole_market import whole_market_snapshot
 from marketlens.plans.load import latest_batch
 from marketlens.sources import payload
 from marketlens.sources.tables import read_table
@@ -203,3 +204,8 @@ def scan_processed_latest_from_tables(spark, tables_dir):
     """The newest landed enriched snapshot with storage types; raises when there is none."""
     processed = read_table(spark, tables_dir, "processed_quotes")
     return typed_enriched(latest_batch(processed))
+
+
+def whole_market_snapshot_from_tables(spark, tables_dir):
+    """Every asset of all listing pages landed in a day, with its share of the whole market."""
+    return whole_market_snapshot(_responses(spark, tables_dir))

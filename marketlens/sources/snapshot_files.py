@@ -200,10 +200,15 @@ def _runs(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
     return sorted(runs)
 
 
+def finished_run_paths(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the completed runs under ``path``, oldest first."""
+    return [f"{path.rstrip('/')}/run={run}" for run in _runs(spark, path)]
+
+
 def latest_run_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest completed run under ``path`` (None when there is none)."""
-    runs = _runs(spark, path)
-    return f"{path.rstrip('/')}/run={runs[-1]}" if runs else None
+    runs = finished_run_paths(spark, path)
+    return runs[-1] if runs else None
 
 
 def next_run_path(spark: SparkSession, path: str) -> str:
