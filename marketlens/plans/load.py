@@ -192,6 +192,8 @@ def load_job(
 # ---------------------------------------------------------------------------
 # Ordered, resumable loading.
 # ---------------------------------------------------------------------------
+#: A run takes about this many steps at most: the more snapshots wait, the more each step holds.
+STEPS_PER_RUN = 16
 PROGRESS_DDL = "step BIGINT, batch_id STRING, rows_added BIGINT, finished_at TIMESTAMP_NTZ"
 
 
@@ -207,13 +209,16 @@ def _read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
 def step_boundaries(incoming: DataFrame, batches_per_step: int) -> list[str]:
     """The last ``batch_id`` of each step, in order.
 
+    A step holds ``batches_per_step`` snapshots, or a ``STEPS_PER_RUN``-th of them if that is
+    more, since every step starts a number of Spark jobs however few rows it has.
     Batch ids are ranked in Spark; only one id per step reaches the driver.
     """
     batches = incoming.select("batch_id").distinct()
     ranked = assign_dense_ids(batches, [F.col("batch_id").asc()], 0, "_rank")
     total = ranked.count()
+    size = max(batches_per_step, -(-total // STEPS_PER_RUN))
     ends = ranked.filter(
-        (F.col("_rank") % batches_per_step == 0) | (F.col("_rank") == total)
+        (F.col("_rank") % size == 0) | (F.col("_rank") == total)
     )
     return [r[0] for r in ends.orderBy("_rank").select("batch_id").collect()]
 
@@ -227,10 +232,10 @@ def sequential_load(
     max_steps: int | None = None,
     load_time: _dt.datetime | None = None,
 ) -> int:
-    """Apply incoming snapshots in ``batch_id`` order, a step of snapshots at a time.
+    """Apply incoming snapshots in ``batch_id`` order, a step of snapshots at a time (``step_boundaries``).
 
-    Within a step the first snapshot holding a time wins (``first_claims``);
-    across steps, later steps see earlier appends through history itself.
+    The first snapshot holding a time that is not stored wins it (``first_claims``), in the same
+    step or a later one.
     Each finished step appends a progress row for every batch in it; a restart skips every
     batch up to the last recorded one.  A step cut off between its append and its
     progress row is redone harmlessly: its times are stored, so it adds 0.
@@ -242,29 +247,28 @@ def sequential_load(
     last_done, last_step = done[0], done[1] or 0
     todo = incoming if last_done is None else incoming.filter(F.col("batch_id") > F.lit(last_done))
     ends = step_boundaries(todo, batches_per_step)
-    ran = 0
+    if not ends or max_steps == 0:
+        return 0
+    # Which snapshot wins a time and the ids follow from the order alone, so they are found once for all steps.
+    base, stamp = stored_max_id(spark, history_path), load_time or utc_now()
+    winners = first_claims(unloaded_rows(todo, stored_times(spark, history_path)), ["batch_id"])
+    rows = as_history_rows(winners, base, stamp)
+    # Marks every snapshot, also those without a new row.
+    batches = todo.select("batch_id", F.lit(0).alias("one")).unionByName(rows.select("batch_id", F.lit(1).alias("one")))
+    counts = batches.groupBy("batch_id").agg(F.sum("one").cast("bigint").alias("rows_added")).checkpoint()
     lower = last_done
-    for end in ends:
-        if max_steps is not None and ran >= max_steps:
-            break
-        chunk = todo.filter(F.col("batch_id") <= F.lit(end))
+    ends = ends[:max_steps]
+    for step, end in enumerate(ends, last_step + 1):
+        in_step = F.col("batch_id") <= F.lit(end)
         if lower is not None:
-            chunk = chunk.filter(F.col("batch_id") > F.lit(lower))
-        base = stored_max_id(spark, history_path)
-        winners = first_claims(unloaded_rows(chunk, stored_times(spark, history_path)),
-                               ["batch_id"])
-        stamp = load_time or utc_now()
-        rows = as_history_rows(winners, base, stamp)
-        _append(rows, history_path)
-        refresh_times_index(spark, history_path)
-        last_step += 1
-        done_batches = chunk.select("batch_id", F.lit(0).alias("one")).unionByName(rows.select("batch_id", F.lit(1).alias("one")))
-        done_batches.groupBy("batch_id").agg(F.sum("one").cast("bigint").alias("rows_added")).select(
-            F.lit(last_step).cast("bigint").alias("step"), "batch_id", "rows_added", F.lit(stamp).cast("timestamp_ntz").alias("finished_at")
+            in_step &= F.col("batch_id") > F.lit(lower)
+        _append(rows.where(in_step), history_path)
+        counts.where(in_step).select(
+            F.lit(step).cast("bigint").alias("step"), "batch_id", "rows_added", F.lit(utc_now()).cast("timestamp_ntz").alias("finished_at")
         ).coalesce(1).write.mode("append").parquet(progress_path)
         lower = end
-        ran += 1
-    return ran
+    refresh_times_index(spark, history_path)
+    return len(ends)
 
 
 def report_job(history: DataFrame) -> dict[str, DataFrame]:

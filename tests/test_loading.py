@@ -101,6 +101,12 @@ def test_sequential_load_equals_one_pass_and_resume(spark, scratch):
     assert _appended(spark, resumed) == stepped
 
 
+def test_many_snapshots_take_few_steps(spark):
+    batches = spark.range(100).select(F.format_string("b%03d", "id").alias("batch_id"))
+    ends = load.step_boundaries(batches, 1)
+    assert len(ends) <= load.STEPS_PER_RUN and ends[-1] == "b099"
+
+
 def test_unloaded_rows_is_null_safe(spark):
     enriched = _three_batches(spark)
     stored = enriched.filter(F.col("batch_id") == "B")
