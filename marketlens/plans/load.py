@@ -119,8 +119,12 @@ def load_in_turn(
 ) -> DataFrame:
     """Append enriched rows as if snapshots were loaded one at a time, ordered by ``turn``."""
     base = open_history(spark, history_path)
-    winners = first_claims(unloaded_rows(enriched, stored_times(spark, history_path)), turn)
-    rows = as_history_rows(winners, base, load_time or utc_now(), [*turn, "src_pos"])
+    # Kept for the steps that follow, each of which would compute these rows anew.
+    new = unloaded_rows(enriched, stored_times(spark, history_path)).persist()
+    try:
+        rows = as_history_rows(first_claims(new, turn), base, load_time or utc_now(), [*turn, "src_pos"])
+    finally:
+        new.unpersist()
     _append(rows, history_path)
     refresh_times_index(spark, history_path)
     return rows
@@ -241,7 +245,7 @@ def sequential_load(
     progress row is redone harmlessly: its times are stored, so it adds 0.
     ``max_steps`` stops early (for staged runs).  Returns the steps run.
     """
-    open_history(spark, history_path)
+    base, stamp = open_history(spark, history_path), load_time or utc_now()
     progress = _read_progress(spark, progress_path)
     done = progress.agg(F.max("batch_id"), F.max("step")).first()
     last_done, last_step = done[0], done[1] or 0
@@ -250,9 +254,8 @@ def sequential_load(
     if not ends or max_steps == 0:
         return 0
     # Which snapshot wins a time and the ids follow from the order alone, so they are found once for all steps.
-    base, stamp = stored_max_id(spark, history_path), load_time or utc_now()
     winners = first_claims(unloaded_rows(todo, stored_times(spark, history_path)), ["batch_id"])
-    rows = as_history_rows(winners, base, stamp)
+    rows = as_history_rows(winners, base, stamp).persist()
     # Marks every snapshot, also those without a new row.
     batches = todo.select("batch_id", F.lit(0).alias("one")).unionByName(rows.select("batch_id", F.lit(1).alias("one")))
     counts = batches.groupBy("batch_id").agg(F.sum("one").cast("bigint").alias("rows_added")).checkpoint()
@@ -267,6 +270,7 @@ def sequential_load(
             F.lit(step).cast("bigint").alias("step"), "batch_id", "rows_added", F.lit(utc_now()).cast("timestamp_ntz").alias("finished_at")
         ).coalesce(1).write.mode("append").parquet(progress_path)
         lower = end
+    rows.unpersist()
     refresh_times_index(spark, history_path)
     return len(ends)
 

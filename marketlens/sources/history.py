@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.schemas import HISTORY_COLUMNS, HISTORY_DDL
+from marketlens.sources.listing import few_listing_tasks
 
 HISTORY_VIEW = "coins"
 
@@ -69,9 +70,9 @@ def data_folder(spark: SparkSession, path: str) -> str:
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history rows with the declared schema (partition column typed DATE)."""
     folder = data_folder(spark, path)
-    return spark.read.schema(HISTORY_DDL).option("basePath", folder).parquet(folder).select(
-        *HISTORY_COLUMNS
-    )
+    with few_listing_tasks(spark):
+        rows = spark.read.schema(HISTORY_DDL).option("basePath", folder).parquet(folder)
+    return rows.select(*HISTORY_COLUMNS)
 
 
 def replace_history(spark: SparkSession, path: str, rows: DataFrame) -> None:

@@ -29,6 +29,7 @@ from marketlens.functions.schemas import (
     RAW_FILE_DDL,
     RAW_TEXT_DDL,
 )
+from marketlens.sources.listing import few_listing_tasks
 from marketlens.sources.small_files import local_folder, partition_folder, write_text_files
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -96,12 +97,8 @@ def read_raw_snapshots(spark: SparkSession, raw_dir: str, as_text: bool = False)
     if not _path_exists(spark, raw_dir):
         return spark.createDataFrame([], ddl)
     file_ddl = ddl_without(ddl, "batch_id") + ", batch_id STRING"
-    rows = (
-        spark.read.options(**OWN_READ_OPTIONS)
-        .option("basePath", raw_dir)
-        .schema(file_ddl)
-        .csv(raw_dir)
-    )
+    with few_listing_tasks(spark):
+        rows = spark.read.options(**OWN_READ_OPTIONS).option("basePath", raw_dir).schema(file_ddl).csv(raw_dir)
     return without_marks(rows).select(*CLEAN_COLUMNS)
 
 
@@ -165,7 +162,8 @@ def written_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     if not _path_exists(spark, raw_dir):
         return spark.createDataFrame([], "batch_id STRING")
     files = spark.read.format("binaryFile").schema(_FILE_DDL).option("basePath", raw_dir)
-    return files.load(raw_dir).select("batch_id").distinct()
+    with few_listing_tasks(spark):
+        return files.load(raw_dir).select("batch_id").distinct()
 
 
 def _write_per_batch(rows: DataFrame, folder: str) -> None:
@@ -258,4 +256,6 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     if _has_batch_folders(spark, run):
         ddl = ddl_without(ddl, "batch_id") + ", batch_id STRING"
         reader = reader.option("basePath", run)
-    return without_marks(reader.schema(ddl).csv(run)).select(*ENRICHED_COLUMNS)
+    with few_listing_tasks(spark):
+        rows = reader.schema(ddl).csv(run)
+    return without_marks(rows).select(*ENRICHED_COLUMNS)
