@@ -6,25 +6,52 @@ import os
 
 from pyspark.sql import functions as F
 
+from marketlens.functions.schemas import RAW_VALUE_COLUMNS
 from marketlens.operators.cleaning import clean_snapshot
 from marketlens.operators.indicators import enrich_snapshot
+from marketlens.plans.daily import import_existing_files
 from marketlens.plans.load import load_in_turn
 from marketlens.sources.history import read_history
-from tests.rows import raw_frame, raw_row
+from tests.rows import RAW_COLUMNS, raw_frame, raw_row
 
 
-def test_days_of_history_are_listed_in_few_tasks(spark, scratch):
-    days = 8 * spark.sparkContext.defaultParallelism + 40
-    for day in range(days):
-        os.makedirs(f"{scratch}/history/extract_date={2000 + day}-01-01")
+def _most_tasks(spark, name, run):
+    """Tasks of the largest stage that ``run`` starts."""
     tracker = spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("list history", "")
+    spark.sparkContext.setJobGroup(name, "")
     try:
-        read_history(spark, f"{scratch}/history")
+        run()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    stages = [s for job in tracker.getJobIdsForGroup("list history") for s in tracker.getJobInfo(job).stageIds]
-    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    stages = [s for job in tracker.getJobIdsForGroup(name) for s in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_days_of_history_are_listed_in_few_tasks(spark, scratch):
+    days = 8 * spark.sparkContext.defaultParallelism + 40
+    for day in range(days):
+        os.makedirs(f"{scratch}/history/extract_date={2000 + day}-01-01")
+    tasks = _most_tasks(spark, "list history", lambda: read_history(spark, f"{scratch}/history"))
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
+
+
+def _made_up_files(folder, columns, count):
+    """Raw snapshot files of one made-up row each."""
+    os.makedirs(folder)
+    values = dict(zip(RAW_COLUMNS, raw_row()))
+    for i in range(count):
+        row = values | {"batch_id": f"b{i}", "name": "N" * (20_000 if i == 0 else 5), "extracted_at": f"2026-03-15 10:{i // 60:02}:{i % 60:02}"}
+        with open(f"{folder}/b{i}.csv", "w") as file:
+            file.write(f"{','.join(columns)}\n{','.join(str(row[c]) for c in columns)}\n")
+
+
+def test_many_files_are_imported_in_few_tasks(spark, scratch):
+    files = 150 * spark.sparkContext.defaultParallelism
+    _made_up_files(f"{scratch}/raw", RAW_VALUE_COLUMNS, files)
+    load = lambda: import_existing_files(spark, f"{scratch}/history", raw_folder=f"{scratch}/raw")
+    assert _most_tasks(spark, "import files", load) <= 4 * spark.sparkContext.defaultParallelism
+    stored = read_history(spark, f"{scratch}/history")
+    assert stored.count() == files and stored.where("name = repeat('N', 20000)").count() == 1
 
 
 def test_rows_to_load_are_computed_once(spark, scratch):
