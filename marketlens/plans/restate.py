@@ -32,16 +32,22 @@ def restate_history(spark: SparkSession, history_path: str, raw: DataFrame, load
     landed = raw.groupBy("batch_id").agg(F.max("landed_at").cast("timestamp_ntz").alias("landed_at"))
     rows = enrich_snapshot(clean_snapshot(raw)).dropna(subset=[*OBSERVATION, "current_price", "market_cap"]).join(landed, "batch_id")
     newest = F.max_by(F.struct(*[c for c in rows.columns if c not in OBSERVATION]), F.struct("landed_at", "batch_id"))
-    # Kept, as both the corrections and the additions start from it.
-    restated = rows.groupBy(*OBSERVATION).agg(newest.alias("new")).checkpoint()
+    restated = rows.groupBy(*OBSERVATION).agg(newest.alias("new"))
 
     history = read_history(spark, history_path)
-    later = F.col("new.landed_at") > F.col("loaded_at")
-    corrected = history.join(restated, OBSERVATION, "left").select(
-        *[F.col(c) if c in KEPT else F.when(later, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in HISTORY_COLUMNS]
-    )
-    missing = restated.join(history.select(*OBSERVATION), OBSERVATION, "left_anti").select(*OBSERVATION, "new.*")
-    replace_history(spark, history_path, corrected.unionByName(as_history_rows(missing, base, load_time or utc_now())))
+    stored = history.select(*KEPT, F.lit(True).alias("_stored"))
+    # Kept, as both the corrections and the additions start from it.
+    changes = restated.join(stored, OBSERVATION, "left").where("_stored IS NULL OR new.landed_at > loaded_at").persist()
+    corrected = changes.where("_stored").select(*[c if c in KEPT else f"new.{c}" for c in HISTORY_COLUMNS]).persist()
+    try:
+        # Once Spark knows that they are few, it need not shuffle all of history to leave out the rows that they replace.
+        corrected.count()
+        unchanged = history.join(corrected.select(*OBSERVATION, "loaded_at"), [*OBSERVATION, "loaded_at"], "left_anti")
+        missing = as_history_rows(changes.where("_stored IS NULL").select(*OBSERVATION, "new.*"), base, load_time or utc_now())
+        replace_history(spark, history_path, unchanged.unionByName(corrected).unionByName(missing))
+    finally:
+        corrected.unpersist()
+        changes.unpersist()
     return read_history(spark, history_path)
 
 
