@@ -12,6 +12,7 @@ from marketlens.operators.indicators import enrich_snapshot
 from marketlens.plans.daily import import_existing_files
 from marketlens.plans.load import load_in_turn
 from marketlens.sources.history import read_history
+from marketlens.streaming.ingest import raw_file_stream, run_stream
 from tests.rows import RAW_COLUMNS, raw_frame, raw_row
 
 
@@ -54,6 +55,14 @@ def test_many_files_are_imported_in_few_tasks(spark, scratch):
     assert stored.count() == files and stored.where("name = repeat('N', 20000)").count() == 1
 
 
+def test_streams_read_many_files_in_few_tasks(spark, scratch):
+    _made_up_files(f"{scratch}/landing", RAW_COLUMNS, 150 * spark.sparkContext.defaultParallelism)
+    tasks = []
+    stream = raw_file_stream(spark, f"{scratch}/landing")
+    run_stream(stream, f"{scratch}/checkpoint", lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    assert len(tasks) == 1 and tasks[0] <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_rows_to_load_are_computed_once(spark, scratch):
     computed = spark.sparkContext.accumulator(0)
 
