@@ -132,6 +132,8 @@ def test_landed_response_files(spark, scratch):
     rows = payload.scan_market_payload(responses).collect()
     assert sorted(r["id"] for r in rows) == ["coin-0", "coin-1"]
     assert rows[0]["batch_id"].endswith("a.json")
+    landed = payload.raw_snapshot_rows(responses, keep=["landed_at"]).select("batch_id", "landed_at").distinct().collect()
+    assert landed == responses.where("landed_path LIKE '%a.json'").select("landed_path", "landed_at").collect()
     errors = payload.payload_errors(responses).collect()
     assert [e["reason"] for e in errors] == ["not_array"]
 
